@@ -1,16 +1,18 @@
-"""Every report job with reference SQL returns the same rows as the SQL."""
+"""Every job with reference SQL returns the same rows as the SQL."""
 
 import pytest
 
-from tripkit.plans import reports
+from tripkit.plans import boundaries, cleaning, feeds, reports
 from tripkit.plans import sql as reference_sql
 from tests.compare import assert_same, duck
 
-REPORT_JOBS = {
-    name: getattr(reports, name)
-    for name in reference_sql.names()
-    if hasattr(reports, name)
-}
+MODULES = [reports, feeds, cleaning, boundaries]
+JOBS = {}
+for _name in reference_sql.names():
+    for _m in MODULES:
+        if hasattr(_m, _name):
+            JOBS[_name] = getattr(_m, _name)
+            break
 
 
 @pytest.fixture(scope="module")
@@ -18,13 +20,17 @@ def con(sf001):
     return duck(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(REPORT_JOBS))
-def test_report_matches_reference(spark, sf001, con, name):
-    df = REPORT_JOBS[name](spark, sf001)
+def test_every_reference_has_a_job():
+    assert sorted(JOBS) == reference_sql.names()
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference(spark, sf001, con, name):
+    df = JOBS[name](spark, sf001)
     assert_same(df, con, reference_sql.text(name))
 
 
 @pytest.mark.parametrize("name", ["trips_per_day", "rides_per_hour"])
 def test_ordered_reports(spark, sf001, con, name):
-    df = REPORT_JOBS[name](spark, sf001)
+    df = JOBS[name](spark, sf001)
     assert_same(df, con, reference_sql.text(name), ordered=True)
