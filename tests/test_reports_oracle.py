@@ -2,11 +2,11 @@
 
 import pytest
 
-from tripkit.plans import boundaries, cleaning, feeds, reports
+from tripkit.plans import boundaries, cleaning, feeds, quality_jobs, reports
 from tripkit.plans import sql as reference_sql
 from tests.compare import assert_same, duck
 
-MODULES = [reports, feeds, cleaning, boundaries]
+MODULES = [reports, feeds, cleaning, boundaries, quality_jobs]
 JOBS = {}
 for _name in reference_sql.names():
     for _m in MODULES:
