@@ -8,7 +8,7 @@ costs at most a few iterations and plans do not grow with the iteration count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.operators.common import attach_totals
@@ -25,14 +25,17 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 300,
+    max_iter: int = 500,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph ``edges(src, dst, weight)``.
 
-    Solves r(v) = (1-d)/N + d * (sum_a r(a) w(a,v)/W(a) + sum_{dangling a} r(a)/N) by
-    power iteration until the L1 change falls below ``tol``. Nodes are the edge
-    endpoints; a node without outgoing weight is dangling and spreads its rank evenly.
+    Power iteration of r(v) = (1-d)/N + d * (sum_a r(a) w(a,v)/W(a) + D/N), where D is
+    the rank held by dangling nodes (no outgoing weight), which spread it evenly. Each
+    step is one join of the transition edges with the ranks, one aggregate per
+    destination and a total of the dangling rank over the rank vector (one row per
+    zone); the step is checkpointed, so lineage stays one step deep. Every
+    ``check_every`` steps the L1 change is tested against ``tol``.
     Returns ``(node, rank)``; ranks are positive and sum to 1.
     """
     _ensure_checkpoint_dir(edges)
@@ -40,42 +43,43 @@ def pagerank(
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
     trans = (
         edges.join(out_w, "src")
+        .where(F.col("W") > 0)
         .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
         .checkpoint()
     )
     nodes = (
         nodes.join(out_w.select(F.col("src").alias("node"), "W"), "node", "left")
-        .select("node", (F.col("W").isNull() | (F.col("W") == 0)).alias("dangling"))
+        .select("node", F.coalesce(F.col("W") <= 0, F.lit(True)).alias("dangling"))
         .checkpoint()
     )
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
-    base = (1.0 - damping) / n
-    for it in range(1, max_iter + 1):
-        contrib = (
+    base, d = (1.0 - damping) / n, float(damping)
+    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"), F.lit(1.0 / n).alias("old"))
+    everything = Window.partitionBy()
+    for step in range(1, max_iter + 1):
+        inflow = (
             trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        dangling_mass = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"))
-        new = attach_totals(ranks.select("node", "dangling", F.col("rank").alias("old")), dangling_mass)
-        new = new.join(contrib, "node", "left").select(
-            "node",
-            "dangling",
-            "old",
-            (
-                F.lit(base)
-                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dm") / F.lit(float(n)))
-            ).alias("rank"),
+        dangling_mass = F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).over(everything)
+        ranks = (
+            ranks.join(inflow, "node", "left")
+            .select(
+                "node",
+                "dangling",
+                (F.lit(base) + F.lit(d) * (F.coalesce("inflow", F.lit(0.0)) + dangling_mass / F.lit(float(n)))).alias(
+                    "rank"
+                ),
+                F.col("rank").alias("old"),
+            )
+            .checkpoint()
         )
-        # Each step reads the previous ranks twice, so the lineage is cut every step.
-        new = new.checkpoint()
-        ranks = new.select("node", "dangling", "rank")
-        if it % check_every == 0:
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            if delta is not None and delta < tol:
+        if step % check_every == 0:
+            delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            if delta <= tol:
                 break
     total = ranks.agg(F.sum("rank").alias("total"))
     return attach_totals(ranks, total).select("node", (F.col("rank") / F.col("total")).alias("rank"))

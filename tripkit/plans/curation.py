@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripkit.operators.versions import latest_versions
@@ -32,62 +31,56 @@ LOG_SCHEMA = StructType(
 )
 
 
-def _log(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def merged_batches(spark: SparkSession, root: str) -> list[str]:
-    """Keys of the batches already merged, in merge order (one small row per batch)."""
-    log = _log(spark, root)
-    if log is None:
-        return []
-    return [r["batch_key"] for r in log.orderBy("seq").select("batch_key").collect()]
-
-
-def _head(spark: SparkSession, root: str):
-    log = _log(spark, root)
-    if log is None:
-        return None
-    row = log.orderBy(F.desc("seq")).limit(1).collect()
-    return row[0] if row else None
-
+class CuratedTable:
+    """A curated table under ``root``: snapshots plus a commit log.
 
-def read_curated(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
-    """The current curated table, or None before the first merge."""
-    head = _head(spark, root)
-    if head is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(head["snapshot"])
-
-
-def merge_batch(
-    spark: SparkSession,
-    root: str,
-    batch: DataFrame,
-    batch_key: str,
-    key: str = "trip_id",
-    columns: list[str] = TRIP_COLUMNS,
-) -> bool:
-    """Merge one batch of trip rows into the curated table under ``root``.
-
-    Returns False (and changes nothing) when ``batch_key`` was merged before.
+    The log (one small row per merged batch) is read once when the table is opened
+    and kept current by this object as batches are merged.
     """
-    if batch_key in merged_batches(spark, root):
-        return False
-    head = _head(spark, root)
-    seq = 0 if head is None else head["seq"] + 1
-    incoming = batch.select(*columns)
-    if head is not None:
-        incoming = spark.read.schema(incoming.schema).parquet(head["snapshot"]).select(*columns).unionByName(incoming)
-    snapshot = f"{root}/snapshots/{seq:08d}"
-    latest_versions(incoming, key=key, columns=columns).write.mode("overwrite").parquet(snapshot)
-    spark.createDataFrame([(seq, batch_key, snapshot)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{root}/log"
-    )
-    return True
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "trip_id", columns: list[str] = TRIP_COLUMNS):
+        self.spark, self.root, self.key, self.columns = spark, root, key, list(columns)
+        self.log = self._read_log()
+
+    def _read_log(self) -> list:
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").collect()
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        return sorted(rows, key=lambda r: r["seq"])
+
+    @property
+    def merged_batches(self) -> list[str]:
+        """Keys of the batches already merged, in merge order."""
+        return [r["batch_key"] for r in self.log]
+
+    def read(self, schema: StructType | None = None) -> DataFrame | None:
+        """The current table, or None before the first merge."""
+        if not self.log:
+            return None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.log[-1]["snapshot"]).select(*self.columns)
+
+    def merge(self, batch: DataFrame, batch_key: str) -> bool:
+        """Merge one batch of rows; returns False (changing nothing) when ``batch_key``
+        was merged before."""
+        if batch_key in self.merged_batches:
+            return False
+        seq = self.log[-1]["seq"] + 1 if self.log else 0
+        incoming = batch.select(*self.columns)
+        if self.log:
+            current = self.spark.read.schema(incoming.schema).parquet(self.log[-1]["snapshot"])
+            incoming = current.select(*self.columns).unionByName(incoming)
+        snapshot = f"{self.root}/snapshots/{seq:08d}"
+        latest_versions(incoming, key=self.key, columns=self.columns).write.mode("overwrite").parquet(snapshot)
+        entry = (seq, batch_key, snapshot)
+        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self.log.append(dict(zip(LOG_SCHEMA.names, entry)))
+        return True
+
+
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_key: str) -> bool:
+    """Merge one batch into the curated table under ``root`` (opens the table)."""
+    return CuratedTable(spark, root).merge(batch, batch_key)
