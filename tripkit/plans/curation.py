@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripkit.operators.versions import latest_versions
@@ -76,7 +77,10 @@ class CuratedTable:
         snapshot = f"{self.root}/snapshots/{seq:08d}"
         latest_versions(incoming, key=self.key, columns=self.columns).write.mode("overwrite").parquet(snapshot)
         entry = (seq, batch_key, snapshot)
-        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        row = self.spark.range(1).select(
+            F.lit(seq).cast("bigint").alias("seq"), F.lit(batch_key).alias("batch_key"), F.lit(snapshot).alias("snapshot")
+        )
+        row.write.mode("append").parquet(f"{self.root}/log")
         self.log.append(dict(zip(LOG_SCHEMA.names, entry)))
         return True
 
