@@ -3,6 +3,7 @@ publishing and report semantics."""
 
 import datetime as dt
 import gzip
+import math
 import os
 import tempfile
 
@@ -177,3 +178,28 @@ def test_funnel_counts_exact_vendor_text(spark):
     rows = [(v, 1, 2.0, 9.0, 0.0) for v in ["1", "01", " 2", "2.0", None, "2", "1"]]
     funnel = {r.stage: r.row_count for r in cleaning.funnel_counts(cleaning.classify_trips(raw_rows(spark, rows))).collect()}
     assert funnel == {"input": 7, "positive": 7, "plausible": 7, "vendor_1": 2, "vendor_2": 1}
+
+
+def test_read_feed_dirty_cells(spark):
+    folder = tempfile.mkdtemp(prefix="dirty-")
+    # Made-up dirty lines: bad integers and numbers, an impossible date, a quoted comma,
+    # too few and too many fields, and a blank line.
+    lines = [
+        "h1,h2,h3,h4,h5,h6,h7,h8,h9,h10,h11,h12,h13,h14,h15,h16,h17,h18",
+        ' 2,2024-03-05 08:15:00,2024-02-30 08:00:00,N/A,"3,5",1e,NaN,01,N,,,"cash, old",abc,--,0.5,1,2,3',
+        "1,2024-03-05 08:15:00",
+        "",
+        "2,2024-03-05 08:15:00,2024-03-05 08:20:00,1.0,1.5,-73.9,40.7,1,Y,-73.9,40.7,CSH,5,0,0.5,0,0,5.5,extra",
+    ]
+    with gzip.open(os.path.join(folder, "f.csv.gz"), "wt") as f:
+        f.write("\n".join(lines) + "\n")
+    rows = {r.vendor: r for r in read_feed(spark, folder).collect()}
+    assert sorted(rows) == [" 2", "1", "2"]
+    short, full, dirty = rows["1"], rows["2"], rows[" 2"]
+    assert dirty.vendor == " 2" and dirty.passenger_count is None and dirty.trip_distance is None
+    assert dirty.dropoff_datetime is None and math.isnan(dirty.pickup_latitude) and dirty.rate_code == "01"
+    assert dirty.payment_type == "cash, old" and dirty.fare_amount is None and dirty.pickup_longitude is None
+    assert dirty.pickup_datetime is not None
+    assert dirty.dropoff_longitude is None
+    assert short.vendor == "1" and short.dropoff_datetime is None and short.total_amount is None
+    assert full.passenger_count is None and full.total_amount == 5.5
