@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
@@ -44,9 +44,23 @@ def _norm(v):
     return v
 
 
+def _sort_key(r):
+    return tuple(
+        (x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0)) for x in r
+    )
+
+
 def rows_of(records) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -64,9 +78,11 @@ def assert_same(df, con, sql: str, ordered: bool = False) -> None:
     if ordered:
         got = [tuple(_norm(x) for x in r) for r in df.collect()]
         exp = [tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()]
-        assert got == exp
+        assert len(got) == len(exp)
+        for g, e in zip(got, exp):
+            assert same_value(g, e), f"{g} != {e}"
         return
     got = spark_rows(df)
     assert len(got) == len(expected), f"{len(got)} rows != {len(expected)}"
     for g, e in zip(got, expected):
-        assert g == e, f"{g} != {e}"
+        assert same_value(g, e), f"{g} != {e}"
