@@ -433,3 +433,24 @@ def heavy_pairs(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
         .where(F.col("est_count") >= F.col("n") * F.lit(min_share))
         .select(PICKUP_ZONE, DROPOFF_ZONE, "est_count")
     )
+
+
+def zone_hour_metrics(trips: DataFrame, zone: str = DROPOFF_ZONE, max_minutes: float = MAX_MINUTES) -> DataFrame:
+    """The zone report split by pickup hour of day ('00'..'23')."""
+    timed = cap_duration(with_trip_timing(trips), max_minutes)
+    return aggregate_zones(timed, zone, [hour_label(PICKUP_TS).alias("pickup_hour")]).select(
+        "zip_code", "pickup_hour", "avg_trip_duration", "trip_count", "avg_trip_distance"
+    )
+
+
+def od_weekday_profile(trips: DataFrame, min_trips: int = MIN_PAIR_TRIPS, ts: str = PICKUP_TS) -> DataFrame:
+    """Busy directed zone pairs (at least ``min_trips`` trips) with their trips per
+    pickup weekday, in one conditional-count aggregate."""
+    day = weekday_name(ts)
+    counts = [F.count_if(day == d).alias(d.lower()) for d in WEEKDAYS]
+    return (
+        trips.where(F.col(PICKUP_ZONE).isNotNull() & F.col(DROPOFF_ZONE).isNotNull())
+        .groupBy(PICKUP_ZONE, DROPOFF_ZONE)
+        .agg(*counts, F.count(F.lit(1)).alias("total"))
+        .where(F.col("total") >= min_trips)
+    )

@@ -214,3 +214,13 @@ def trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips delivered more than once, with copies, versions and arrival span."""
     return duplicate_audit(_trips(spark, data_dir))
+
+
+def zone_metrics_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drop-off zone report per pickup hour of day, for hourly dashboards."""
+    return ops.zone_hour_metrics(_trips(spark, data_dir))
+
+
+def od_pair_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup weekday for every directed zone pair with at least 10 trips."""
+    return ops.od_weekday_profile(_trips(spark, data_dir))
