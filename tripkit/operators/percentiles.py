@@ -74,8 +74,10 @@ def nearest_rank_percentiles(
     )
 
     # Pass 2: exact values of the chosen buckets only. ``chosen`` has one row per
-    # (group, quantile), so this join keeps only rows of a few buckets per group.
-    in_bucket = data.join(chosen.select(*groups, "b").distinct(), [*groups, "b"], "left_semi")
+    # (group, quantile) – its size is fixed by the number of groups, not by rows – so it
+    # is broadcast and the hot group's rows are filtered where they are read, never
+    # shuffled by group.
+    in_bucket = data.join(F.broadcast(chosen.select(*groups, "b").distinct()), [*groups, "b"], "left_semi")
     values = in_bucket.groupBy(*groups, "b", "v").agg(F.count(F.lit(1)).alias("vc"))
     picked = values.join(chosen, [*groups, "b"])
     wv = (
