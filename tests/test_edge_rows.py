@@ -105,6 +105,7 @@ def test_union_keeps_repeats(spark):
 
 def test_publish_slice_binds_values(spark):
     db = fresh_database(spark, "slices")
+    # Made-up vendor codes, one with a quote to show values are bound, not pasted.
     data = spark.createDataFrame(
         [("1", 1.0), ("01", 2.0), ("2", 3.0), ("ABC", 4.0), (None, 5.0), ("it's", 6.0)], "vendor string, x double"
     )

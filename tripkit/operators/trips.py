@@ -20,7 +20,7 @@ from tripkit.functions.timing import (
     weekday_name,
     week_start,
 )
-from tripkit.operators.common import attach_totals, col, require_columns
+from tripkit.operators.common import attach_totals, require_columns
 from tripkit.sources.schemas import DISTANCE, DROPOFF_TS, DROPOFF_ZONE, PICKUP_TS, PICKUP_ZONE
 
 MAX_MINUTES = 200
