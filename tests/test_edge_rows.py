@@ -204,3 +204,31 @@ def test_read_feed_dirty_cells(spark):
     assert dirty.dropoff_longitude is None
     assert short.vendor == "1" and short.dropoff_datetime is None and short.total_amount is None
     assert full.passenger_count is None and full.total_amount == 5.5
+
+
+def test_read_boundaries_from_geojson(spark):
+    import json
+
+    from tripkit.sources.boundaries import boundaries_by_code, read_boundaries
+
+    folder = tempfile.mkdtemp(prefix="geo-")
+    square = {"type": "Polygon", "coordinates": [[[0, 0], [0, 1], [1, 1], [1, 0], [0, 0]]]}
+    multi = {"type": "MultiPolygon", "coordinates": [[[[2, 2], [2, 3], [3, 3], [2, 2]]]]}
+    # Made-up features: a code with two features (polygon and multi-polygon), a code
+    # with a trailing space, and a feature without properties.
+    features = [
+        {"type": "Feature", "id": 1, "properties": {"postalCode": "10001", "name": "a"}, "geometry": square},
+        {"type": "Feature", "id": 2, "properties": {"postalCode": "10001", "name": "b"}, "geometry": multi},
+        {"type": "Feature", "id": 3, "properties": {"postalCode": "10002 ", "name": "c"}, "geometry": square},
+        {"type": "Feature", "id": 4, "properties": None, "geometry": None},
+    ]
+    with open(os.path.join(folder, "zones.geojson"), "w") as f:
+        json.dump({"type": "FeatureCollection", "features": features}, f, indent=2)
+    rows = read_boundaries(spark, folder)
+    assert rows.count() == 4
+    by_code = {r.postal_code: r for r in boundaries_by_code(rows).collect()}
+    assert sorted(by_code) == ["10001", "10002 "]
+    assert by_code["10001"].feature_count == 2
+    geometries = by_code["10001"].geometries
+    assert geometries == sorted(geometries)
+    assert sorted(json.loads(g)["type"] for g in geometries) == ["MultiPolygon", "Polygon"]

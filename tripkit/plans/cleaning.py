@@ -79,3 +79,19 @@ def vendor_views(spark: SparkSession, data_dir: str, database: str | None = None
     write_table(cleaning.clean_trips(_raw(spark, data_dir)), table_name(db, "clean_trips"))
     names = publish_vendor_views(spark, db)
     return read_vendor_views(spark, names)
+
+
+def narrow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds narrowed to the six cleaning columns (money columns renamed)."""
+    return cleaning.narrow_trips(_raw(spark, data_dir))
+
+
+def positive_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classified rows whose distance and rounded fare are both above zero."""
+    return cleaning.keep_positive(cleaning.classify_trips(_raw(spark, data_dir)))
+
+
+def plausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classified rows that are not short trips with an expensive rounded fare (the
+    second cleaning rule on its own)."""
+    return cleaning.drop_implausible(cleaning.classify_trips(_raw(spark, data_dir)))

@@ -224,3 +224,19 @@ def zone_metrics_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def od_pair_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup weekday for every directed zone pair with at least 10 trips."""
     return ops.od_weekday_profile(_trips(spark, data_dir))
+
+
+# Transform used by the SQL form of the refined zone report: trips of at least ten
+# minutes, written as a query over the timed trips.
+LONGER_TRIPS_SQL = "SELECT * FROM {trips} WHERE duration_min >= 10"
+
+
+def duration_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timed trips under the 200-minute cap: id, duration and pickup weekday."""
+    timed = ops.cap_duration(ops.with_trip_timing(_trips(spark, data_dir)))
+    return timed.select("trip_id", "duration_min", "day_of_week")
+
+
+def zone_metrics_transformed(spark: SparkSession, data_dir: str, sql: str = LONGER_TRIPS_SQL) -> DataFrame:
+    """The drop-off zone report after a caller's SQL query over the timed trips."""
+    return ops.zone_metrics(_trips(spark, data_dir), zone="dropoff_zip", sql=sql)
