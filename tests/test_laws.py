@@ -268,13 +268,17 @@ def test_curated_merge_is_idempotent_and_order_free(spark):
     day1 = rows.where(F.col("received_at") < F.lit(dt.datetime(2024, 3, 2, tzinfo=UTC)))
     day2 = rows.subtract(day1).union(rows.where("trip_id = 1 AND fare_amount = 12.0"))
     root = new_run_dir(spark, "test-curated")
-    table = CuratedTable(spark, root, columns=cols)
+    table = CuratedTable(spark, root, columns=cols, compact_every=2)
     assert table.merge(day1, "d1") and table.merge(day2, "d2")
     assert not table.merge(day2, "d2")
+    assert [e["kind"] for e in table.log] == ["delta", "delta", "base"]
     reopened = CuratedTable(spark, root, columns=cols)
     assert reopened.merged_batches == ["d1", "d2"]
     got = sorted((r.trip_id, r.fare_amount) for r in reopened.read().collect())
     assert got == [(1, 12.0), (2, 5.0)]
+    # Re-delivering an old version after compaction changes nothing.
+    assert reopened.merge(day1, "d1-again")
+    assert sorted((r.trip_id, r.fare_amount) for r in reopened.read().collect()) == got
     other = CuratedTable(spark, new_run_dir(spark, "test-curated"), columns=cols)
     other.merge(rows, "all")
     assert sorted((r.trip_id, r.fare_amount) for r in other.read().collect()) == got

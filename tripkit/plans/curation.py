@@ -1,16 +1,17 @@
 """A curated trips table with one current row per trip, maintained by merging batches
 of arrivals.
 
-Each merge takes the latest snapshot and the batch, keeps the newest version of every
-trip (``latest_versions``: greatest ``received_at``, ties broken column by column) and
-writes a new snapshot; a commit log row, written last, makes the snapshot current. A
+The table is a base snapshot plus deltas (merge on read). Merging a batch writes only
+the batch's own newest version of each trip as a delta – work proportional to the
+batch, not to the table – and every ``compact_every`` deltas a compaction folds them
+into a new base. Reading resolves base and deltas with ``latest_versions`` (greatest
+``received_at``, ties broken column by column, NULL lowest). That choice is an
+associative, idempotent maximum, so the result does not depend on batch boundaries,
+on row order within a batch, or on when compaction ran.
+
+A commit log (one small row per delta or base, written last) makes a write current: a
 batch already in the log is skipped, so rerunning a merged batch changes nothing, and
-a failed merge leaves no log row, so the run resumes at the first batch not merged.
-Because the version choice is an associative, idempotent maximum, the result does not
-depend on batch boundaries or on row order within a batch.
-
-Parquet has no MERGE, so every merge rewrites the table; on a cluster with a
-transactional table format, the same ``latest_versions`` rule can drive its MERGE.
+a failed merge leaves no log row, so a run resumes at the first batch not merged.
 """
 
 from __future__ import annotations
@@ -26,64 +27,100 @@ from tripkit.sources.schemas import TRIP_COLUMNS
 LOG_SCHEMA = StructType(
     [
         StructField("seq", LongType(), False),
-        StructField("batch_key", StringType(), False),
-        StructField("snapshot", StringType(), False),
+        StructField("batch_key", StringType(), True),
+        StructField("kind", StringType(), False),
+        StructField("path", StringType(), False),
     ]
 )
 
 
 class CuratedTable:
-    """A curated table under ``root``: snapshots plus a commit log.
+    """A curated table under ``root``.
 
-    The log (one small row per merged batch) is read once when the table is opened
-    and kept current by this object as batches are merged.
+    The log is read once when the table is opened and kept current by this object.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "trip_id", columns: list[str] = TRIP_COLUMNS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str = "trip_id",
+        columns: list[str] = TRIP_COLUMNS,
+        compact_every: int = 8,
+    ):
         self.spark, self.root, self.key, self.columns = spark, root, key, list(columns)
+        self.compact_every = compact_every
         self.log = self._read_log()
 
-    def _read_log(self) -> list:
+    def _read_log(self) -> list[dict]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").collect()
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
                 return []
             raise
-        return sorted(rows, key=lambda r: r["seq"])
+        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+
+    def _append_log(self, kind: str, batch_key: str | None, path: str) -> None:
+        seq = self.log[-1]["seq"] + 1 if self.log else 0
+        row = self.spark.range(1).select(
+            F.lit(seq).cast("bigint").alias("seq"),
+            F.lit(batch_key).cast("string").alias("batch_key"),
+            F.lit(kind).alias("kind"),
+            F.lit(path).alias("path"),
+        )
+        row.write.mode("append").parquet(f"{self.root}/log")
+        self.log.append({"seq": seq, "batch_key": batch_key, "kind": kind, "path": path})
+
+    def _next_seq(self) -> int:
+        return self.log[-1]["seq"] + 1 if self.log else 0
+
+    def _parts(self) -> tuple[dict | None, list[dict]]:
+        bases = [e for e in self.log if e["kind"] == "base"]
+        base = bases[-1] if bases else None
+        after = base["seq"] if base else -1
+        return base, [e for e in self.log if e["kind"] == "delta" and e["seq"] > after]
 
     @property
     def merged_batches(self) -> list[str]:
         """Keys of the batches already merged, in merge order."""
-        return [r["batch_key"] for r in self.log]
+        return [e["batch_key"] for e in self.log if e["kind"] == "delta"]
 
     def read(self, schema: StructType | None = None) -> DataFrame | None:
-        """The current table, or None before the first merge."""
-        if not self.log:
+        """The current table (one row per key), or None before the first merge."""
+        base, deltas = self._parts()
+        paths = ([base["path"]] if base else []) + [d["path"] for d in deltas]
+        if not paths:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(self.log[-1]["snapshot"]).select(*self.columns)
+        parts = reader.parquet(*paths).select(*self.columns)
+        if not deltas:
+            return parts
+        return latest_versions(parts, key=self.key, columns=self.columns)
 
     def merge(self, batch: DataFrame, batch_key: str) -> bool:
         """Merge one batch of rows; returns False (changing nothing) when ``batch_key``
         was merged before."""
         if batch_key in self.merged_batches:
             return False
-        seq = self.log[-1]["seq"] + 1 if self.log else 0
-        incoming = batch.select(*self.columns)
-        if self.log:
-            current = self.spark.read.schema(incoming.schema).parquet(self.log[-1]["snapshot"])
-            incoming = current.select(*self.columns).unionByName(incoming)
-        snapshot = f"{self.root}/snapshots/{seq:08d}"
-        latest_versions(incoming, key=self.key, columns=self.columns).write.mode("overwrite").parquet(snapshot)
-        entry = (seq, batch_key, snapshot)
-        row = self.spark.range(1).select(
-            F.lit(seq).cast("bigint").alias("seq"), F.lit(batch_key).alias("batch_key"), F.lit(snapshot).alias("snapshot")
-        )
-        row.write.mode("append").parquet(f"{self.root}/log")
-        self.log.append(dict(zip(LOG_SCHEMA.names, entry)))
+        path = f"{self.root}/deltas/{self._next_seq():08d}"
+        reduced = latest_versions(batch.select(*self.columns), key=self.key, columns=self.columns)
+        reduced.write.mode("overwrite").parquet(path)
+        self._append_log("delta", batch_key, path)
+        if len(self._parts()[1]) >= self.compact_every:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Fold the deltas into a new base snapshot."""
+        base, deltas = self._parts()
+        if not deltas:
+            return
+        current = self.read()
+        path = f"{self.root}/bases/{self._next_seq():08d}"
+        current.write.mode("overwrite").parquet(path)
+        self._append_log("base", None, path)
+
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_key: str) -> bool:
     """Merge one batch into the curated table under ``root`` (opens the table)."""
