@@ -79,7 +79,7 @@ def nearest_rank_percentiles(
     # shuffled by group.
     in_bucket = data.join(F.broadcast(chosen.select(*groups, "b").distinct()), [*groups, "b"], "left_semi")
     values = in_bucket.groupBy(*groups, "b", "v").agg(F.count(F.lit(1)).alias("vc"))
-    picked = values.join(chosen, [*groups, "b"])
+    picked = values.join(F.broadcast(chosen), [*groups, "b"])
     wv = (
         Window.partitionBy(*groups, "q_name")
         .orderBy("v")
@@ -90,5 +90,5 @@ def nearest_rank_percentiles(
         .where((F.col("vcum") >= F.col("r")) & (F.col("vcum") - F.col("vc") < F.col("r")))
         .select(*groups, "n", "q_name", "v")
     )
-    wide = found.groupBy(*groups, F.col("n").alias(count_name)).pivot("q_name", list(quantiles)).agg(F.first("v"))
-    return wide.select(*groups, count_name, *quantiles.keys())
+    picks = [F.max(F.when(F.col("q_name") == name, F.col("v"))).alias(name) for name in quantiles]
+    return found.groupBy(*groups, F.col("n").alias(count_name)).agg(*picks).select(*groups, count_name, *quantiles)
