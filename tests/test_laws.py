@@ -282,3 +282,30 @@ def test_curated_merge_is_idempotent_and_order_free(spark):
     other = CuratedTable(spark, new_run_dir(spark, "test-curated"), columns=cols)
     other.merge(rows, "all")
     assert sorted((r.trip_id, r.fare_amount) for r in other.read().collect()) == got
+
+
+def test_version_tie_breaks(spark):
+    from tripkit.operators.versions import first_arrivals
+
+    t1 = dt.datetime(2024, 3, 5, 10, tzinfo=UTC)
+    t2 = dt.datetime(2024, 3, 5, 11, tzinfo=UTC)
+    schema = "trip_id long, fare_amount double, pickup_zip int, received_at timestamp"
+    cols = ["trip_id", "fare_amount", "pickup_zip", "received_at"]
+    # Made-up versions of two trips: a later arrival wins; at equal arrival the greater
+    # fare wins, and a NULL fare counts as the lowest.
+    rows = spark.createDataFrame(
+        [
+            (1, 9.0, 5, t1),
+            (1, 7.0, 5, t2),
+            (1, None, 9, t2),
+            (1, 8.0, 1, t2),
+            (2, None, 3, t1),
+            (2, 4.0, None, t1),
+        ],
+        schema,
+    )
+    latest = {r.trip_id: (r.fare_amount, r.pickup_zip) for r in latest_versions(rows, columns=cols).collect()}
+    assert latest == {1: (8.0, 1), 2: (4.0, None)}
+    first = {r.trip_id: (r.fare_amount, r.received_at.hour) for r in first_arrivals(rows).collect()}
+    assert first[1][0] == 9.0
+    assert first[2][0] is None
