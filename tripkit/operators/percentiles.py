@@ -75,18 +75,18 @@ def nearest_rank_percentiles(
 
     # Pass 2: exact values of the chosen buckets only. ``chosen`` has one row per
     # (group, quantile) – its size is fixed by the number of groups, not by rows – so it
-    # is broadcast and the hot group's rows are filtered where they are read, never
-    # shuffled by group.
-    in_bucket = data.join(F.broadcast(chosen.select(*groups, "b").distinct()), [*groups, "b"], "left_semi")
-    values = in_bucket.groupBy(*groups, "b", "v").agg(F.count(F.lit(1)).alias("vc"))
-    picked = values.join(F.broadcast(chosen), [*groups, "b"])
+    # is broadcast: the hot group's rows are matched where they are read, never
+    # shuffled by group, and only rows of the chosen buckets go on (once per quantile
+    # whose rank falls in their bucket).
+    hits = data.join(F.broadcast(chosen), [*groups, "b"])
+    values = hits.groupBy(*groups, "q_name", "n", "r", "v").agg(F.count(F.lit(1)).alias("vc"))
     wv = (
         Window.partitionBy(*groups, "q_name")
         .orderBy("v")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     found = (
-        picked.withColumn("vcum", F.sum("vc").over(wv))
+        values.withColumn("vcum", F.sum("vc").over(wv))
         .where((F.col("vcum") >= F.col("r")) & (F.col("vcum") - F.col("vc") < F.col("r")))
         .select(*groups, "n", "q_name", "v")
     )
