@@ -114,6 +114,10 @@ def test_publish_slice_binds_values(spark):
     assert spark.table(f"{db}.only_one").collect() == [Row(x=1.0)]
     publish_slice(spark, f"{db}.src", f"{db}.quoted", "vendor", "it's")
     assert spark.table(f"{db}.quoted").collect() == [Row(x=6.0)]
+    # A name carrying SQL is bound as one identifier: it is rejected, nothing runs.
+    with pytest.raises(Exception):
+        publish_slice(spark, f"{db}.src", f"{db}.v AS SELECT 1; DROP TABLE {db}.src", "vendor", "2")
+    assert spark.table(f"{db}.src").count() == 6
     # The view is logical: it follows an overwrite of its source.
     write_table(data.where(F.col("x") > 1).union(spark.createDataFrame([("1", 9.0)], data.schema)), f"{db}.src")
     assert spark.table(f"{db}.only_one").collect() == [Row(x=9.0)]
