@@ -8,6 +8,7 @@ costs at most a few iterations and plans do not grow with the iteration count.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +18,13 @@ from tripkit.sources.storage import shared_root
 
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/graph-checkpoints")
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:
+        # Spark Connect: checkpoints go where the server's session configures them.
+        return
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/graph-checkpoints")
 
 
 def pagerank(
