@@ -12,6 +12,7 @@ with ``--show``. The Spark session comes from ``spark-submit`` or the environmen
 from __future__ import annotations
 
 import argparse
+import re
 import sys
 
 from pyspark.sql import SparkSession
@@ -35,8 +36,11 @@ def main(argv: list[str] | None = None) -> int:
     from tripkit.plans.catalog import jobs
 
     if args.command == "list":
-        for name in sorted(jobs()):
-            print(name)
+        catalog = jobs()
+        width = max(map(len, catalog))
+        for name in sorted(catalog):
+            summary = re.split(r"\.(?:\s|$)", " ".join((catalog[name].__doc__ or "").split()))[0]
+            print(f"{name:<{width}}  {summary}")
         return 0
     spark = SparkSession.builder.appName("tripkit").getOrCreate()
     if args.command == "run":
