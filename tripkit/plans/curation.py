@@ -1,10 +1,9 @@
 """A curated trips table with one current row per trip, maintained by merging batches
 of arrivals.
 
-The table is a base snapshot plus deltas (merge on read). Merging a batch writes only
-the batch's own newest version of each trip as a delta – work proportional to the
-batch, not to the table – and every ``compact_every`` deltas a compaction folds them
-into a new base. Reading resolves base and deltas with ``latest_versions`` (greatest
+The table is a base snapshot plus deltas (merge on read). Merging a batch writes the
+batch's rows as a delta – a narrow write proportional to the batch, not to the table –
+and every ``compact_every`` deltas a compaction folds them into a new base. Reading resolves base and deltas with ``latest_versions`` (greatest
 ``received_at``, ties broken column by column, NULL lowest). That choice is an
 associative, idempotent maximum, so the result does not depend on batch boundaries,
 on row order within a batch, or on when compaction ran.
@@ -104,8 +103,9 @@ class CuratedTable:
         if batch_key in self.merged_batches:
             return False
         path = f"{self.root}/deltas/{self._next_seq():08d}"
-        reduced = latest_versions(batch.select(*self.columns), key=self.key, columns=self.columns)
-        reduced.write.mode("overwrite").parquet(path)
+        # The batch is stored as it arrived: a narrow scan-and-write with no shuffle.
+        # Versions are resolved on read and at compaction by the same maximum.
+        batch.select(*self.columns).write.mode("overwrite").parquet(path)
         self._append_log("delta", batch_key, path)
         if len(self._parts()[1]) >= self.compact_every:
             self.compact()
