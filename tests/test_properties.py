@@ -86,3 +86,47 @@ def test_nearest_rank_percentiles_match_brute_force(spark, rows):
         expected = tuple(s[max(1, math.ceil(q * n)) - 1] for q in (0.1, 0.5, 0.95))
         assert got[g][0] == n
         assert got[g][1:] == expected
+
+
+def _python_clean(passengers, distance, fare, tolls):
+    """The cleaning rules stated in plain Python (Spark orders NaN above every number)."""
+
+    def gt(a, b):
+        return a is not None and (math.isnan(a) or a > b)
+
+    def lt(a, b):
+        return a is not None and not math.isnan(a) and a < b
+
+    ptype = "multi" if passengers is not None and passengers > 1 else "single"
+    amount = None if fare is None else 0 if math.isnan(fare) else math.ceil(fare)
+    positive = gt(distance, 0) and amount is not None and amount > 0
+    short_expensive = lt(distance, 5) and amount is not None and amount > 100
+    return (ptype, gt(tolls, 0), amount), positive and not short_expensive
+
+
+money = st.one_of(
+    st.none(),
+    st.just(float("nan")),
+    st.sampled_from([-1.0, 0.0, 0.01, 4.99, 5.0, 99.99, 100.0, 100.01, 6.25]),
+    st.floats(-50, 500, allow_nan=False),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(-1, 9)), money, money, money), min_size=1, max_size=60))
+def test_cleaning_matches_plain_rules(spark, rows):
+    from tripkit.operators import cleaning
+    from tripkit.sources.schemas import RAW_FEED_SCHEMA
+
+    full = []
+    for i, (p, d, f, t) in enumerate(rows):
+        r = {c.name: None for c in RAW_FEED_SCHEMA.fields}
+        r.update(vendor=str(i), passenger_count=p, trip_distance=d, fare_amount=f, tolls_amount=t)
+        full.append(tuple(r[c.name] for c in RAW_FEED_SCHEMA.fields))
+    raw = spark.createDataFrame(full, RAW_FEED_SCHEMA)
+    classified = {r.vendor: (r.passenger_type, r.has_tolls, r.amount) for r in cleaning.classify_trips(raw).collect()}
+    kept = {r.vendor for r in cleaning.clean_trips(raw).collect()}
+    for i, (p, d, f, t) in enumerate(rows):
+        expected, keep = _python_clean(p, d, f, t)
+        assert classified[str(i)] == expected, (p, d, f, t)
+        assert (str(i) in kept) == keep, (p, d, f, t)
