@@ -9,7 +9,7 @@ costs at most a few iterations and plans do not grow with the iteration count.
 from __future__ import annotations
 
 from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.operators.common import attach_totals
@@ -31,7 +31,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 500,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph ``edges(src, dst, weight)``.
@@ -39,11 +38,14 @@ def pagerank(
     Power iteration of r(v) = (1-d)/N + d * (sum_a r(a) w(a,v)/W(a) + D/N), where D is
     the rank held by dangling nodes (no outgoing weight), which spread it evenly. Each
     step is one join of the transition edges with the ranks, one aggregate per
-    destination and a total of the dangling rank over the rank vector (one row per
-    zone); the step is checkpointed, so lineage stays one step deep. Every
-    ``check_every`` steps the L1 change is tested against ``tol``.
+    destination and a one-row total of the dangling rank; the step is checkpointed, so
+    lineage stays one step deep. Every ``check_every`` steps the L1 change is tested
+    against ``tol``; a damping below 1 shrinks it by that factor per step, so the loop
+    always ends, and it ends only when the ranks have converged.
     Returns ``(node, rank)``; ranks are positive and sum to 1.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     _ensure_checkpoint_dir(edges)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
@@ -63,20 +65,22 @@ def pagerank(
         return nodes.select("node", F.lit(0.0).alias("rank"))
     base, d = (1.0 - damping) / n, float(damping)
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"), F.lit(1.0 / n).alias("old"))
-    everything = Window.partitionBy()
-    for step in range(1, max_iter + 1):
+    step, delta = 0, float("inf")
+    while delta > tol:
+        step += 1
         inflow = (
             trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        dangling_mass = F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).over(everything)
+        dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("lost"))
         ranks = (
-            ranks.join(inflow, "node", "left")
+            attach_totals(ranks, dangling)
+            .join(inflow, "node", "left")
             .select(
                 "node",
                 "dangling",
-                (F.lit(base) + F.lit(d) * (F.coalesce("inflow", F.lit(0.0)) + dangling_mass / F.lit(float(n)))).alias(
+                (F.lit(base) + F.lit(d) * (F.coalesce("inflow", F.lit(0.0)) + F.col("lost") / F.lit(float(n)))).alias(
                     "rank"
                 ),
                 F.col("rank").alias("old"),
@@ -85,34 +89,46 @@ def pagerank(
         )
         if step % check_every == 0:
             delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            if delta <= tol:
-                break
     total = ranks.agg(F.sum("rank").alias("total"))
     return attach_totals(ranks, total).select("node", (F.col("rank") / F.col("total")).alias("rank"))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Components of an undirected graph by minimum-label propagation.
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Components of an undirected graph, by alternating large and small stars.
 
-    ``nodes(node)``; ``links(a, b)`` (either direction). Each round every node takes the
-    smallest label among itself and its neighbours; it stops when no label changes.
-    Returns ``(node, component)``, the component being its smallest node id.
+    ``nodes(node)``; ``links(a, b)`` (either direction; ends that ``nodes`` lacks count
+    as nodes of the graph too, but get no row). Each round hangs every node's larger
+    neighbours, then its smaller ones, below the smallest node it can see, which keeps
+    components whole and makes their depth shrink geometrically: a chain of n nodes takes
+    about log n rounds. The loop ends only when every link runs from a node straight to
+    its component's smallest node. Returns ``(node, component)``, the component being its
+    smallest node id.
     """
     _ensure_checkpoint_dir(nodes)
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_iter):
-        offered = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("offer")), "b").groupBy(
-            F.col("a").alias("node")
-        ).agg(F.min("offer").alias("offer"))
-        new = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint()
-        )
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+    down = (
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    while True:
+        # Large star: a node's larger neighbours move to the smallest of its neighbourhood.
+        both = down.union(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.distinct().checkpoint()
+        # Small star: a node and its smaller neighbours move to the smallest of them.
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        moved = large.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        down = moved.union(low.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        parents = down.groupBy("u").agg(F.count("*").alias("n"))
+        open_ends = down.select(F.col("v").alias("u")).join(parents, "u", "left_semi").limit(1)
+        if not parents.where("n > 1").limit(1).union(open_ends.selectExpr("u", "1L AS n")).take(1):
             break
-    return labels.select("node", F.col("label").alias("component"))
+    stars = down.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(stars, "node", "left")
+        .select("node", F.coalesce("root", "node").alias("component"))
+    )
