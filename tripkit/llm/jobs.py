@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.llm import decontamination, line_dedup, packing, quality_rules, simhash
+from tripkit.llm import decontamination, line_dedup, packing, quality_rules, simhash, suffix_dedup
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -96,3 +96,17 @@ def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that over a tenth of its source's pages share."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     return line_dedup.drop_site_boilerplate(docs).select("doc_id", "source", "line_dedup.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier in
+    the corpus: bytes and spans removed, and a SHA-256 of the remaining bytes."""
+    found = suffix_dedup.remove_repeats(read(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
