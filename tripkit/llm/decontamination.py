@@ -35,7 +35,7 @@ BYTE_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 PLACE_VALUE = _random.integers(1, 1 << 63, 1 << 16, dtype=np.uint64) | np.uint64(1)
 
 
-def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of ``texts`` in order, and each text's number of words."""
     joined = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
     inside = WORD_BYTE[joined]
@@ -67,7 +67,7 @@ class _Block:
 
     @classmethod
     def of(cls, items: list[str], texts: list[bytes], window: int) -> _Block:
-        hashes, counts = _word_hashes(texts)
+        hashes, counts = word_hashes(texts)
         vocabulary, words = np.unique(hashes, return_inverse=True)
         windows = np.where(counts > 0, np.maximum(counts - window + 1, 1), 0)
         item = np.repeat(np.arange(len(items)), windows)
@@ -116,7 +116,7 @@ def _bound(words: np.ndarray, suffixes: np.ndarray, block: _Block, upper: bool)
 
 def _search(texts: list[bytes], block: _Block, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words per text, and all window matches: text, first word in it, window."""
-    hashes, counts = _word_hashes(texts)
+    hashes, counts = word_hashes(texts)
     none = np.zeros(0, np.int64)
     if not len(block.start) or not len(hashes):
         return counts, none, none, none

@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.llm import decontamination, line_dedup, packing, quality_rules, simhash, suffix_dedup
+from tripkit.llm import (
+    decontamination,
+    line_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    suffix_dedup,
+    warc,
+)
+from tripkit.sources.storage import new_run_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -110,3 +121,58 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """The shard of every document, its slot there, and its shard if one more were added."""
+    whole = F.coalesce(F.col("text"), F.lit(""))
+    even = lambda n: {s: 1.0 for s in range(n)}
+    placed = read(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(whole) + 1).cast("bigint").alias("size"),
+        F.crc32(whole).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), even(shards)).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), even(shards + 1)).alias("grown_shard"),
+    )
+    return sharding.number_slots(placed)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality, as labelled documents teach it.
+
+    A quarter of the documents, chosen by a hash of their id, is held out of training.
+    Documents with contradicting labels teach nothing.
+    """
+    docs = quality_classifier.add_statistics(read(spark, data_dir, "documents").select("doc_id", "text"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = docs.select("doc_id", held_out.alias("held_out"), "statistics").checkpoint()
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("other"))
+    taught = docs.where("NOT held_out").join(labels.where("label = other"), "doc_id")
+    scored = quality_classifier.add_score(docs, quality_classifier.fit(taught, "label"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, read the archives back and index the captures.
+
+    Pages carry no capture time; their ids, which grow as pages arrive, stand in for it.
+    """
+    pages = read(spark, data_dir, "pages")
+    folder = new_run_dir(spark, "archives")
+    captured = F.timestamp_seconds(F.lit(1_704_067_200) + F.col("page_id"))
+    warc.write_archives(pages, folder, "page_id", "url", "html", captured)
+    records = warc.read_archives(spark, folder)
+    digest = F.coalesce(F.sha1("payload"), F.col("payload_digest"))
+    slim = records.withColumn("payload_digest", digest).drop("payload")
+    kind = pages.schema["page_id"].dataType
+    return warc.capture_index(slim, pages.count()).select(
+        F.col("key").cast(kind).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+        "url_key",
+        "captured_at",
+        "place",
+    )
