@@ -12,6 +12,7 @@ from tripkit.llm import (
     decontamination,
     line_dedup,
     packing,
+    pii,
     quality_classifier,
     quality_rules,
     sharding,
@@ -176,3 +177,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "captured_at",
         "place",
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind of what the rules find, and all
+    spans, those that learned contexts add included."""
+    found = pii.find_personal_data(read(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, pii.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
