@@ -9,82 +9,43 @@ sequence length, which a monotone queue yields in constant time.
 
 from __future__ import annotations
 
-import re
+import base64
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 SENTENCE_CUT = 2  # cost of ending a sequence at a sentence's end, in padding tokens
-HARD_CUT = 24  # cost of ending it inside a sentence
-HARD_STEP = 64  # such cuts are offered every so many tokens of a long sentence
+HARD_CUT = 6  # cost of ending it inside a sentence
+HARD_STEP = 16  # such cuts are offered every so many tokens of a long sentence
 PLAN_TOKENS = 1 << 20  # tokens planned at once
-KNOWN_WORDS = 400_000  # words whose tokens a task remembers
 
 PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
-class WordTokens:
-    """Token ids of whole texts, looked up word by word.
+# How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    The tokenizer splits before a single blank between two other characters whatever
-    surrounds it, so the words between such blanks can be tokenized on their own, and
-    frequent ones once. Runs of white space stay whole.
-    """
 
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
-        self._forget()
-
-    def _forget(self) -> None:
-        self.first, self.later = {}, {}  # words that start a text, and words after a blank
-        self.ids = np.zeros(0, np.uint32)
-        self.at = self.size = np.zeros(0, np.int64)
-
-    def _number(self, words: list[str], known: dict[str, int], blank: str) -> np.ndarray:
-        numbers = [known.get(w, -1) for w in words]
-        if new := list({w for w, n in zip(words, numbers) if n < 0}):
-            tokens = [e.ids for e in self.tokenizer.encode_batch([blank + w for w in new], add_special_tokens=False)]
-            size = np.array([len(t) for t in tokens])
-            known.update(zip(new, range(len(self.at), len(self.at) + len(new))))
-            self.at = np.r_[self.at, len(self.ids) + np.cumsum(size) - size]
-            self.size = np.r_[self.size, size]
-            self.ids = np.r_[self.ids, np.array([i for t in tokens for i in t], np.uint32)]
-            numbers = [known[w] for w in words]
-        return np.array(numbers, np.int64)
+class Encoder:
+    """A byte-level BPE vocabulary, given as lines of base64 bytes and rank."""
+
+    def __init__(self, ranks: str):
+        known = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+        self.bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+        # Per token id, whether the token closes a sentence or a line.
+        self.closes = np.zeros(max(known.values()) + 1, bool)
+        self.closes[[rank for token, rank in known.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, one after the other, and the number of ids of each text."""
-        if len(self.first) + len(self.later) > KNOWN_WORDS:
-            self._forget()
-        firsts, words, counts = [], [], []
-        for text in texts:
-            if re.search(r"\s\s", text):
-                parts = [p[k > 0 :] for k, p in enumerate(re.split(r"(?<=\S)(?= \S)", text))]
-            else:
-                parts = text.split(" ")
-            firsts.append(parts[0])
-            words += parts
-            counts.append(len(parts))
-        at = np.cumsum(counts) - counts
-        number = np.zeros(len(words), np.int64)
-        number[at] = self._number(firsts, self.first, "")
-        later = np.ones(len(words), bool)
-        later[at] = False
-        number[later] = self._number([w for w, use in zip(words, later.tolist()) if use], self.later, " ")
-        size = self.size[number]
-        take = np.repeat(self.at[number] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return self.ids[take], np.add.reduceat(size, at)
-
-    def sentence_ends(self) -> np.ndarray:
-        """Per token id, whether it closes a sentence or a line."""
-        n = self.tokenizer.get_vocab_size()
-        return np.array([bool(re.search(r"[.!?。\n]$", self.tokenizer.decode([i]))) for i in range(n)])
+        ids = [np.array(self.bpe.encode_ordinary(t), np.uint32) for t in texts]
+        return np.concatenate(ids), np.array([len(x) for x in ids])
 
 
 def plan_cuts(places: np.ndarray, penalties: np.ndarray, capacity: int) -> np.ndarray:
@@ -127,7 +88,7 @@ def _candidates(doc_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.nda
 
 def pack(
     df: DataFrame,
-    tokenizer: str,
+    ranks: str,
     id: str = "doc_id",
     text: str = "text",
     capacity: int = 1024,
@@ -135,8 +96,8 @@ def pack(
 ) -> DataFrame:
     """Pack all texts into sequences of at most ``capacity`` tokens, in order.
 
-    ``tokenizer`` is the JSON text of a byte-level BPE tokenizer; each document is its
-    token ids followed by ``end_id``. Returns one row per piece of a document that lies
+    ``ranks`` is the text of a byte-level BPE rank file; each document is its token ids
+    followed by ``end_id``. Returns one row per piece of a document that lies
     in one sequence: ``id``, ``start`` and ``length`` within the document's tokens,
     ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, and the piece's
     ``ids`` as little-endian 32-bit numbers. A sequence is its pieces by ``offset``,
@@ -146,11 +107,11 @@ def pack(
     sequences; repeated rows are packed each. Documents never move between tasks, so
     nothing is shuffled and a task holds about a million tokens, besides one batch.
     """
-    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_tokens(shared.value)
-        closes = words.closes
+        encoder = _encoder(shared.value)
+        closes = encoder.closes
         next_sequence = TaskContext.get().partitionId() << 33
         ids = np.zeros(0, np.uint32)
         docs: list = []  # document ids of the tokens in hand, and per document:
@@ -190,7 +151,7 @@ def pack(
             kind = batch.column(0).type
             texts = batch.column(1).to_pylist()
             for some in _parts(texts):
-                new, counts = words.encode([t or "" for t in texts[some]])
+                new, counts = encoder.encode([t or "" for t in texts[some]])
                 ids = np.r_[ids, np.insert(new, np.cumsum(counts), end_id)]
                 docs += batch.column(0)[some].to_pylist()
                 size = np.r_[size, counts + 1]
@@ -214,14 +175,7 @@ def _parts(texts: list[str | None], chars: int = 2_000_000) -> Iterator[slice]:
             start, total = k, 0
 
 
-_in_use: dict[int, WordTokens] = {}
-
-
-def _word_tokens(tokenizer: str) -> WordTokens:
-    """The worker's tokenizer, kept from one task to the next."""
-    key = hash(tokenizer)
-    if key not in _in_use:
-        _in_use.clear()
-        _in_use[key] = words = WordTokens(tokenizer)
-        words.closes = words.sentence_ends()
-    return _in_use[key]
+@lru_cache(maxsize=1)
+def _encoder(ranks: str) -> Encoder:
+    """The worker's encoder, kept from one task to the next."""
+    return Encoder(ranks)
