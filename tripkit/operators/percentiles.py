@@ -74,11 +74,14 @@ def nearest_rank_percentiles(
     )
 
     # Pass 2: exact values of the chosen buckets only. ``chosen`` has one row per
-    # (group, quantile) – its size is fixed by the number of groups, not by rows – so it
-    # is broadcast: the hot group's rows are matched where they are read, never
-    # shuffled by group, and only rows of the chosen buckets go on (once per quantile
-    # whose rank falls in their bucket).
-    hits = data.join(F.broadcast(chosen), [*groups, "b"])
+    # (group, quantile); Spark broadcasts it when its measured size is small, so that a hot
+    # group's rows are matched where they are read, and otherwise splits skewed partitions.
+    # Groups may be NULL. Only rows of the chosen buckets go on, once per quantile whose
+    # rank falls in their bucket.
+    keys = [*groups, "b"]
+    sought = chosen.withColumnsRenamed({c: f"__{c}" for c in keys})
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys]
+    hits = data.join(sought, same).drop(*(f"__{c}" for c in keys))
     values = hits.groupBy(*groups, "q_name", "n", "r", "v").agg(F.count(F.lit(1)).alias("vc"))
     wv = (
         Window.partitionBy(*groups, "q_name")

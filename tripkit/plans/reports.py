@@ -36,10 +36,13 @@ def zone_metrics_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_metrics_refined(
-    spark: SparkSession, data_dir: str, where: str = WEEKEND_LONG_TRIPS, sql: str | None = None, fn=None
+    spark: SparkSession, data_dir: str, where: str | None = None, sql: str | None = None, fn=None
 ) -> DataFrame:
     """The drop-off zone report after a caller's predicate, query or function, applied
-    to the timed trips between the duration cap and the aggregation."""
+    to the timed trips between the duration cap and the aggregation. With none of the
+    three, it covers long weekend trips."""
+    if where is None and sql is None and fn is None:
+        where = WEEKEND_LONG_TRIPS
     return ops.zone_metrics(_trips(spark, data_dir), zone="dropoff_zip", where=where, sql=sql, fn=fn)
 
 

@@ -11,7 +11,8 @@ from tripkit.sources.schemas import RAW_FEED_SCHEMA
 
 # Reader options of the feeds. Fields bind by position (the header row is skipped, its
 # names ignored), cells that do not fit their type become NULL, missing trailing fields
-# are NULL and extra fields are dropped. Text keeps its spaces. Times are written
+# are NULL and extra fields are dropped. Text keeps its spaces; a quote inside a quoted
+# field is doubled, and a backslash is an ordinary character. Times are written
 # 'yyyy-MM-dd HH:mm:ss' in UTC.
 FEED_READ_OPTIONS = {
     "header": "true",
@@ -22,6 +23,7 @@ FEED_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
+    "escape": '"',
     "multiLine": "false",
 }
 
