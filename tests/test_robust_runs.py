@@ -1,4 +1,4 @@
-"""Runs that used to lose rows, stop early or write where others cannot read."""
+"""Whole results whatever the settings, and errors in place of partial ones."""
 
 from types import SimpleNamespace
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripkit.operators.lines import line_problems
 from tripkit.operators.quality import first_failing_rule
+from tripkit.operators.settlement import settle_trips
 from tripkit.plans.session import use_utc
 from tripkit.sources.feeds import read_trips
 from tripkit.sources.tables import fresh_database, table_name, write_table
@@ -54,3 +55,13 @@ def feed_line_validation(spark: SparkSession, data_dir: str, database: str | Non
     bad = line_problems(data_lines).where(F.col("reason").isNotNull())
     write_table(bad.select("file_name", "line_no", "line", "reason"), table_name(db, "quarantined_lines"))
     return spark.table(table_name(db, "quarantined_lines")).select("file_name", "line_no", "reason")
+
+
+def trip_settlement(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Which trips are paid, unpaid, underpaid or overpaid, and which payments belong to no
+    known trip. Payments that name no trip are written once each to ``unassigned_payments``."""
+    use_utc(spark)
+    payments = spark.read.parquet(f"{data_dir}/trip_payments.parquet").dropDuplicates(["payment_id"])
+    db = database or fresh_database(spark, "settlement")
+    write_table(payments.where(F.col("trip_id").isNull()), table_name(db, "unassigned_payments"))
+    return settle_trips(read_trips(spark, data_dir), payments)
