@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StructField, StructType
 
 SHARD_BYTES = 4 << 20  # text that one suffix array covers, but for a longer single text
 BLOCK_BYTES = 16 << 20  # benchmark text that is broadcast at once
@@ -223,7 +223,7 @@ def find_benchmark_text(
     """
     df = df.drop(into)
     columns = df.schema.fields
-    result = StructField(into, _parse_datatype_string(FOUND))
+    result = StructField(into, StructType.fromDDL(f"found {FOUND}")["found"].dataType)
     schema, again = StructType([*columns, result]), False
     for block in _blocks(benchmark, item_id, item_text, window):
         df, again = _scan(df, block, text, into, window, schema, again), True
