@@ -7,9 +7,10 @@ import pytest
 from tripkit.operators.graph import connected_components, pagerank
 from tripkit.operators.percentiles import nearest_rank_percentiles
 from tripkit.operators.trips import zone_metrics
-from tripkit.plans import reports
+from tripkit.plans import quality_jobs, reports
 from tripkit.sources.feeds import read_feed, read_trips
 from tripkit.sources.storage import shared_root
+from tripkit.sources.tables import fresh_database
 
 
 def test_long_chain_is_one_component(spark):
@@ -52,3 +53,18 @@ def test_cluster_without_a_shared_folder_is_an_error():
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda *_: None), sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session)
+
+
+def test_payments_without_a_trip_are_set_aside_once(spark, tmp_path):
+    # Made-up payments: one delivered twice, two that name no trip, one of an unknown trip.
+    spark.sql("SELECT 1L AS trip_id, timestamp'2024-03-01' AS received_at, 10.0D AS fare_amount").write.parquet(
+        f"{tmp_path}/taxi_trips.parquet"
+    )
+    rows = [(1, 1, 10.0, 2.0), (1, 1, 10.0, 2.0), (2, None, 5.0, 0.0), (2, None, 5.0, 0.0), (3, None, None, None), (4, 9, 7.0, 1.0)]
+    spark.createDataFrame(rows, "payment_id bigint, trip_id bigint, fare_amount double, tip_amount double").write.parquet(
+        f"{tmp_path}/trip_payments.parquet"
+    )
+    db = fresh_database(spark, "settlement_test")
+    found = quality_jobs.trip_settlement(spark, str(tmp_path), database=db).collect()
+    assert sorted((r.trip_id, r.payments, r.status) for r in found) == [(1, 1, "settled"), (9, 1, "no_trip")]
+    assert sorted(r.payment_id for r in spark.table(f"{db}.unassigned_payments").collect()) == [2, 3]
