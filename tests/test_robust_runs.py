@@ -3,8 +3,11 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tripkit.operators.graph import connected_components, pagerank
+from tripkit.operators.lines import field_fits
 from tripkit.operators.percentiles import nearest_rank_percentiles
 from tripkit.operators.trips import zone_metrics
 from tripkit.plans import quality_jobs, reports
@@ -68,3 +71,13 @@ def test_payments_without_a_trip_are_set_aside_once(spark, tmp_path):
     found = quality_jobs.trip_settlement(spark, str(tmp_path), database=db).collect()
     assert sorted((r.trip_id, r.payments, r.status) for r in found) == [(1, 1, "settled"), (9, 1, "no_trip")]
     assert sorted(r.payment_id for r in spark.table(f"{db}.unassigned_payments").collect()) == [2, 3]
+
+
+def test_doubles_are_decimal_numbers_as_in_line_validation(spark, tmp_path):
+    texts = ["1.5", "-.5", "2e3", "NaN", "1d", "0x1p3", "Infinity", "1.5f", " 1"]
+    path = tmp_path / "feed.csv"
+    path.write_text("vendor,fare\n" + "".join(f"{i},{t}\n" for i, t in enumerate(texts)))
+    rows = read_feed(spark, str(path), schema="vendor string, fare double").orderBy("vendor").collect()
+    assert [str(r.fare) for r in rows] == ["1.5", "-0.5", "2000.0", "nan", *["None"] * 5]
+    cells = spark.createDataFrame([(t,) for t in texts], "t string").select(field_fits(F.col("t"), DoubleType()))
+    assert [r[0] for r in cells.collect()] == [r.fare is not None for r in rows]

@@ -10,13 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType, TimestampType
 
-from tripkit.sources.schemas import RAW_FEED_SCHEMA
+from tripkit.sources.schemas import DECIMAL_TEXT, RAW_FEED_SCHEMA
 
 # A comma followed by an even number of double quotes up to the end of the line lies
 # outside any quoted field.
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripkit.operators import cleaning
 from tripkit.plans.session import use_utc
 from tripkit.sources.feeds import read_feed_tables
-from tripkit.sources.tables import fresh_database, publish_slice, table_name, write_table
+from tripkit.sources.tables import job_database, publish_slice, table_name, write_table
 
 # View name -> vendor text it selects: vendor 1 is published as the yellow view and
 # vendor 2 as the green view.
@@ -40,7 +40,7 @@ def vendor_clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_with_quarantine(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Write the clean table and a quarantine table of rejected raw rows with the first
     rule each failed (both replace earlier contents); return the quarantine table."""
-    db = database or fresh_database(spark, "quarantine")
+    db = database or job_database(spark, "quarantine")
     clean, rejected = cleaning.split_rejected(_raw(spark, data_dir))
     write_table(clean, table_name(db, "clean_trips"))
     write_table(rejected, table_name(db, "quarantined_trips"))
@@ -48,17 +48,22 @@ def clean_with_quarantine(spark: SparkSession, data_dir: str, database: str | No
 
 
 def publish_vendor_views(
-    spark: SparkSession, database: str, source: str = "clean_trips", views: dict[str, str] | None = None
+    spark: SparkSession,
+    database: str,
+    source: str = "clean_trips",
+    views: dict[str, str] | None = None,
+    view_name: str = "{}_trips",
 ) -> dict[str, str]:
     """Create or replace one view per listed vendor over the stored clean table.
 
+    ``views`` maps labels to vendors, and ``view_name`` makes a view's name from its label.
     Returns view label -> qualified view name.
     """
     views = views if views is not None else VENDOR_VIEWS
     names = {}
     for label, vendor in views.items():
-        qualified = f"{database}.{label}_trips"
-        publish_slice(spark, f"{database}.{source}", qualified, "vendor", vendor)
+        qualified = table_name(database, view_name.format(label))
+        publish_slice(spark, table_name(database, source), qualified, "vendor", vendor)
         names[label] = qualified
     return names
 
@@ -75,7 +80,7 @@ def read_vendor_views(spark: SparkSession, names: dict[str, str]) -> DataFrame:
 def vendor_views(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Store the clean table, publish the yellow (vendor 1) and green (vendor 2) views
     and return both views' rows, labelled by view."""
-    db = database or fresh_database(spark, "vendor_views")
+    db = database or job_database(spark, "vendor_views")
     write_table(cleaning.clean_trips(_raw(spark, data_dir)), table_name(db, "clean_trips"))
     names = publish_vendor_views(spark, db)
     return read_vendor_views(spark, names)

@@ -1,7 +1,7 @@
 """Quarantine jobs: trips with impossible times and malformed raw feed lines.
 
-Each job writes its quarantine (and, for trips, the passing rows) as tables in a fresh
-database under the session's shared folder, and returns the stored quarantine rows.
+Each job writes its quarantine (and, for trips, the passing rows) as tables in its
+own database under the session's shared folder, and returns the stored quarantine rows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tripkit.operators.quality import first_failing_rule
 from tripkit.operators.settlement import settle_trips
 from tripkit.plans.session import use_utc
 from tripkit.sources.feeds import read_trips
-from tripkit.sources.tables import fresh_database, table_name, write_table
+from tripkit.sources.tables import job_database, table_name, write_table
 
 # The reporting month, UTC: [start, end).
 MONTH_START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -38,7 +38,7 @@ def trip_time_quarantine(spark: SparkSession, data_dir: str, database: str | Non
     """Split trips into a clean table and a quarantine of rows failing a time rule;
     return (trip_id, received_at, reason) of the quarantined rows."""
     use_utc(spark)
-    db = database or fresh_database(spark, "trip_times")
+    db = database or job_database(spark, "trip_times")
     tagged = read_trips(spark, data_dir).withColumn("reason", first_failing_rule(time_rules()))
     write_table(tagged.where(F.col("reason").isNotNull()), table_name(db, "quarantined_trips"))
     write_table(tagged.where(F.col("reason").isNull()).drop("reason"), table_name(db, "clean_trips"))
@@ -49,7 +49,7 @@ def feed_line_validation(spark: SparkSession, data_dir: str, database: str | Non
     """List malformed data lines of the raw feed files with their reason, writing them
     with their text to a quarantine table. Headers (line 1) and empty lines are skipped."""
     use_utc(spark)
-    db = database or fresh_database(spark, "feed_lines")
+    db = database or job_database(spark, "feed_lines")
     lines = spark.read.parquet(f"{data_dir}/trip_feed_lines.parquet")
     data_lines = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
     bad = line_problems(data_lines).where(F.col("reason").isNotNull())
@@ -62,6 +62,6 @@ def trip_settlement(spark: SparkSession, data_dir: str, database: str | None = N
     known trip. Payments that name no trip are written once each to ``unassigned_payments``."""
     use_utc(spark)
     payments = spark.read.parquet(f"{data_dir}/trip_payments.parquet").dropDuplicates(["payment_id"])
-    db = database or fresh_database(spark, "settlement")
+    db = database or job_database(spark, "settlement")
     write_table(payments.where(F.col("trip_id").isNull()), table_name(db, "unassigned_payments"))
     return settle_trips(read_trips(spark, data_dir), payments)

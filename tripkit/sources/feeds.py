@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tripkit.sources.schemas import RAW_FEED_SCHEMA
+from tripkit.sources.schemas import DECIMAL_TEXT, RAW_FEED_SCHEMA
 
 # Reader options of the feeds. Fields bind by position (the header row is skipped, its
 # names ignored), cells that do not fit their type become NULL, missing trailing fields
@@ -22,27 +23,53 @@ FEED_READ_OPTIONS = {
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nanValue": "NaN",
     "escape": '"',
     "multiLine": "false",
 }
 
 
+# Marks a data folder argument that names a catalog table of trips instead.
+TABLE_PREFIX = "table:"
+
+
+def double_as_text(schema: StructType) -> StructType:
+    """``schema`` with its double columns read as text, for ``parse_doubles``."""
+    return StructType(
+        [StructField(f.name, StringType() if isinstance(f.dataType, DoubleType) else f.dataType) for f in schema]
+    )
+
+
+def parse_doubles(cells: DataFrame, schema: StructType) -> DataFrame:
+    """Turn the double columns of ``schema``, read as text, into numbers.
+
+    Text that is neither a decimal number nor 'NaN' becomes NULL. The CSV reader itself
+    would also take such texts as '1d', '0x1p3' and 'Infinity'.
+    """
+
+    def number(name: str):
+        text = F.col(f"`{name}`")
+        return F.when(text.rlike(DECIMAL_TEXT) | (text == "NaN"), text.try_cast("double"))
+
+    doubles = {f.name: number(f.name) for f in schema if isinstance(f.dataType, DoubleType)}
+    return cells.withColumns(doubles)
+
+
 def read_feed(
     spark: SparkSession,
     paths: str | Iterable[str],
-    schema: StructType = RAW_FEED_SCHEMA,
+    schema: StructType | str = RAW_FEED_SCHEMA,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Scan CSV feed files (gzip by suffix) with a declared schema.
 
-    One scan over all paths: Spark plans one task per gzip file, and filters and
-    projections applied later are pushed into the CSV scan.
+    One scan over all paths: Spark plans one task per gzip file, and projections applied
+    later are pushed into the CSV scan.
     """
     opts = dict(FEED_READ_OPTIONS)
     opts.update(options or {})
     path_list = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(schema).options(**opts).csv(path_list)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return parse_doubles(spark.read.schema(double_as_text(schema)).options(**opts).csv(path_list), schema)
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:
@@ -66,7 +93,10 @@ def ingest(
 
 
 def read_trips(spark: SparkSession, data_dir: str, name: str = "taxi_trips") -> DataFrame:
-    """The report trips table of a data folder (Parquet)."""
+    """The report trips: a data folder's Parquet table or, when ``data_dir`` is
+    ``table:<name>``, that catalog table."""
+    if data_dir.startswith(TABLE_PREFIX):
+        return spark.table(data_dir.removeprefix(TABLE_PREFIX))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -76,8 +106,6 @@ def read_feed_tables(spark: SparkSession, data_dir: str, with_feed: bool = False
     With ``with_feed`` a ``feed`` column ('yellow' or 'green') records the origin, which
     the per-feed audits need; the ETL itself does not keep it.
     """
-    from pyspark.sql import functions as F
-
     yellow = spark.read.parquet(f"{data_dir}/yellow_feed.parquet")
     green = spark.read.parquet(f"{data_dir}/green_feed.parquet")
     if with_feed:

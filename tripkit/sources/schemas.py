@@ -36,6 +36,9 @@ RAW_FEED_SCHEMA = StructType(
     ]
 )
 
+# Texts that a double cell may hold, besides 'NaN': a decimal number, with an exponent or not.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 RAW_FEED_COLUMNS = [f.name for f in RAW_FEED_SCHEMA.fields]
 
 # Columns of the report trips table, in table order.

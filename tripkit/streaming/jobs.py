@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripkit.operators import trips as ops
 from tripkit.operators.versions import first_arrivals
-from tripkit.sources.feeds import FEED_READ_OPTIONS
+from tripkit.sources.feeds import FEED_READ_OPTIONS, double_as_text, parse_doubles
 from tripkit.sources.schemas import RAW_FEED_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -56,9 +56,8 @@ def run_feed_ingest(
     exactly once across stops and restarts."""
     opts = dict(FEED_READ_OPTIONS)
     opts.update(options or {})
-    stream = (
-        spark.readStream.schema(schema).options(**opts).option("maxFilesPerTrigger", files_per_batch).csv(landing)
-    )
+    reader = spark.readStream.schema(double_as_text(schema)).options(**opts)
+    stream = parse_doubles(reader.option("maxFilesPerTrigger", files_per_batch).csv(landing), schema)
     _run(stream.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
 
 
