@@ -24,7 +24,10 @@ def _with_text(df: DataFrame, text: str, columns: list[str]) -> DataFrame:
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and failing lines of the others."""
     found = jobs.judged(docs.select(F.struct("*").alias("doc"), "text"))
-    kept = found.where("kept").select("doc.*", F.col("quality.clean_text").alias("__clean"))
+    # An array with one entry for a kept document, none for a rejected one: Spark would move
+    # a plain filter below the rules and evaluate them twice.
+    clean = F.explode(F.when(F.col("kept"), F.array("quality.clean_text")))
+    kept = found.select("doc", clean.alias("__clean")).select("doc.*", "__clean")
     return _with_text(kept, "__clean", docs.columns)
 
 
