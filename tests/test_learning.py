@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import warnings
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -108,3 +109,12 @@ def test_hotspots_assign_nearest_centre(spark, sf001):
     for r in out[:500]:
         d = {h: (r.pickup_longitude - c[0]) ** 2 + (r.pickup_latitude - c[1]) ** 2 for h, c in centres.items()}
         assert d[r.hotspot] <= min(d.values()) + 1e-12
+
+
+def test_unfinished_fits_are_reported(spark, sf0001):
+    for job in (learning.tip_classifier, learning.pickup_hotspot_clusters):
+        with pytest.warns(UserWarning, match="without converging"):
+            job(spark, sf0001, max_iter=1)
+        with warnings.catch_warnings():
+            warnings.filterwarnings("error", message=".*without converging")
+            job(spark, sf0001)

@@ -9,11 +9,12 @@ the month and scored on that week.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -100,21 +101,25 @@ def _category(c: str, prefix: str):
     return F.concat(F.lit(prefix), F.coalesce(F.col(c), F.lit("\u0000null")))
 
 
-def tip_model() -> Pipeline:
-    """Logistic regression on the exact payment code (one-hot; unseen codes share one
-    slot)."""
+def tip_model(max_iter: int = 200) -> Pipeline:
+    """Logistic regression on the exact payment code, hashed into 4,096 slots, so however
+    many codes there are, none are gathered on the driver."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=["payment_cat"], outputCols=["payment_idx"], handleInvalid="keep"),
-            OneHotEncoder(inputCols=["payment_idx"], outputCols=["payment_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["payment_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100),
+            FeatureHasher(inputCols=["payment_cat"], outputCol="features", numFeatures=4096),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter),
         ]
     )
 
 
-def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the tip model on raw trips before the last week; classify that week."""
+def _warn_unless_converged(job: str, steps: int, max_iter: int) -> None:
+    if steps >= max_iter:
+        warnings.warn(f"{job}: the fit stopped after {steps} steps without converging; raise max_iter", stacklevel=3)
+
+
+def tip_classifier(spark: SparkSession, data_dir: str, max_iter: int = 200) -> DataFrame:
+    """Fit the tip model on raw trips before the last week; classify that week. Warns when
+    the fit has not converged within ``max_iter`` steps."""
     use_utc(spark)
     fare = F.col("fare_amount")
     rows = (
@@ -125,7 +130,9 @@ def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("payment_cat", _category("payment_type", "p:"))
     )
     train, test = _split(rows, "pickup_datetime")
-    scored = tip_model().fit(train).transform(test)
+    model = tip_model(max_iter).fit(train)
+    _warn_unless_converged("tip_classifier", model.stages[-1].summary.totalIterations, max_iter)
+    scored = model.transform(test)
     return scored.select(
         "feed",
         "pickup_datetime",
@@ -141,14 +148,18 @@ def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- clustering
 
 
-def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
+def pickup_hotspot_clusters(
+    spark: SparkSession, data_dir: str, k: int = 8, seed: int = 42, max_iter: int = 200
+) -> DataFrame:
     """Cluster pickup points of both raw feeds into ``k`` hotspots (K-means) and assign
     every trip with a usable pickup point (present and inside the service area) to its
-    nearest hotspot, with the hotspot's centre."""
+    nearest hotspot, with the hotspot's centre. Warns when the centres still move after
+    ``max_iter`` steps."""
     use_utc(spark)
     rows = read_feed_tables(spark, data_dir, with_feed=True).where(~bad_point("pickup_longitude", "pickup_latitude"))
     assembled = VectorAssembler(inputCols=["pickup_longitude", "pickup_latitude"], outputCol="features").transform(rows)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="hotspot").fit(assembled)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="hotspot", maxIter=max_iter).fit(assembled)
+    _warn_unless_converged("pickup_hotspot_clusters", model.summary.numIter, max_iter)
     centers = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "hotspot int, center_longitude double, center_latitude double",
