@@ -79,8 +79,9 @@ def run_zone_metrics(
     files_per_batch: int = 1,
 ) -> None:
     """Keep the zone report current: a streaming aggregate whose state holds one row per
-    zone, rewritten to ``result_path`` after every batch (complete output; the result
-    is bounded by the number of zones)."""
+    zone. After every batch the whole report goes to a folder of its own under
+    ``result_path``, as one file (it is bounded by the number of zones), so a reader finds
+    either that report or the one before."""
     timed = ops.cap_duration(ops.with_trip_timing(trip_stream(spark, landing, schema, files_per_batch)))
     agg = timed.groupBy(F.col(zone).alias("zip_code")).agg(
         F.sum("duration_min").alias("sum_duration"),
@@ -90,14 +91,16 @@ def run_zone_metrics(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        _write_batch(batch.coalesce(1), result_path, batch_id)
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def read_zone_metrics(spark: SparkSession, result_path: str) -> DataFrame:
     """The current zone report: zip_code, avg_trip_duration, trip_count, avg_trip_distance."""
-    r = spark.read.parquet(result_path)
+    reports = spark.read.parquet(result_path)
+    latest = reports.agg(F.max(BATCH_COLUMN)).first()[0]
+    r = reports.where(F.col(BATCH_COLUMN) == F.lit(latest))
     return r.select(
         "zip_code",
         (F.col("sum_duration") / F.col("trip_count")).alias("avg_trip_duration"),
