@@ -169,15 +169,6 @@ def hourly_counts_sql(trips: DataFrame, ts: str = PICKUP_TS) -> DataFrame:
     return trips.sparkSession.sql(RIDES_PER_HOUR_SQL.replace("{ts}", f"`{ts}`"), trips=trips)
 
 
-def hourly_counts(trips: DataFrame, ts: str = PICKUP_TS) -> DataFrame:
-    """Rides per hour of day over all dates, in hour order (DataFrame form)."""
-    return (
-        trips.groupBy(hour_label(ts).alias("pickup_hour"))
-        .agg(F.count(F.lit(1)).alias("trip_count"))
-        .orderBy("pickup_hour")
-    )
-
-
 def locality_counts(trips: DataFrame, origin: str = PICKUP_ZONE, destination: str = DROPOFF_ZONE) -> DataFrame:
     """Trips by whether both ends share a zone: true, false, or NULL for an unknown zone."""
     return trips.groupBy((F.col(origin) == F.col(destination)).alias("is_local")).agg(

@@ -120,8 +120,3 @@ class CuratedTable:
         path = f"{self.root}/bases/{self._next_seq():08d}"
         current.write.mode("overwrite").parquet(path)
         self._append_log("base", None, path)
-
-
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_key: str) -> bool:
-    """Merge one batch into the curated table under ``root`` (opens the table)."""
-    return CuratedTable(spark, root).merge(batch, batch_key)

@@ -8,7 +8,6 @@ make one and register it with the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,12 +46,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
