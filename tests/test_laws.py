@@ -268,10 +268,10 @@ def test_curated_merge_is_idempotent_and_order_free(spark):
     day1 = rows.where(F.col("received_at") < F.lit(dt.datetime(2024, 3, 2, tzinfo=UTC)))
     day2 = rows.subtract(day1).union(rows.where("trip_id = 1 AND fare_amount = 12.0"))
     root = new_run_dir(spark, "test-curated")
-    table = CuratedTable(spark, root, columns=cols, compact_every=2)
+    table = CuratedTable(spark, root, columns=cols, fan_in=2)
     assert table.merge(day1, "d1") and table.merge(day2, "d2")
     assert not table.merge(day2, "d2")
-    assert [e["kind"] for e in table.log] == ["delta", "delta", "base"]
+    assert [e["level"] for e in table.log] == [0, 0, 1] and len(table.parts) == 1
     reopened = CuratedTable(spark, root, columns=cols)
     assert reopened.merged_batches == ["d1", "d2"]
     got = sorted((r.trip_id, r.fare_amount) for r in reopened.read().collect())

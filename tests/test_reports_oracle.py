@@ -2,11 +2,11 @@
 
 import pytest
 
-from tripkit.plans import boundaries, cleaning, feeds, graphs, quality_jobs, reports
+from tripkit.plans import boundaries, cleaning, feeds, graphs, nightly, quality_jobs, reports
 from tripkit.plans import sql as result_sql
 from tests.compare import assert_same, duck
 
-MODULES = [reports, feeds, cleaning, boundaries, quality_jobs, graphs]
+MODULES = [reports, feeds, cleaning, boundaries, quality_jobs, graphs, nightly]
 JOBS = {}
 for _name in result_sql.names():
     for _m in MODULES:

@@ -8,8 +8,10 @@ costs at most a few iterations and plans do not grow with the iteration count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.operators.common import attach_totals
@@ -32,65 +34,74 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     check_every: int = 5,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """PageRank of a weighted directed graph ``edges(src, dst, weight)``.
+    """PageRank of a weighted directed graph ``edges(src, dst, weight)``, or of one graph
+    per value of the columns ``by`` (which are not NULL).
 
     Power iteration of r(v) = (1-d)/N + d * (sum_a r(a) w(a,v)/W(a) + D/N), where D is
     the rank held by dangling nodes (no outgoing weight), which spread it evenly. Each
     step is one join of the transition edges with the ranks, one aggregate per
-    destination and a one-row total of the dangling rank; the step is checkpointed, so
-    lineage stays one step deep. Every ``check_every`` steps the L1 change is tested
-    against ``tol``; a damping below 1 shrinks it by that factor per step, so the loop
-    always ends, and it ends only when the ranks have converged.
-    Returns ``(node, rank)``; ranks are positive and sum to 1.
+    destination and a total of the dangling rank per graph; all graphs take a step
+    together, and it is checkpointed, so lineage stays one step deep. Every
+    ``check_every`` steps the L1 change is tested against ``tol``; a damping below 1
+    shrinks it by that factor per step, so the loop always ends, and it ends only when
+    the ranks have converged.
+    Returns ``(*by, node, rank)``; a graph's ranks are positive and sum to 1.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     _ensure_checkpoint_dir(edges)
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("W"))
+    graph = list(by)
+
+    def with_total(df: DataFrame, total: Column) -> DataFrame:
+        if not graph:
+            return attach_totals(df, df.agg(total))
+        return df.join(df.groupBy(*graph).agg(total), graph)
+
+    nodes = (
+        edges.select(*graph, F.col("src").alias("node")).union(edges.select(*graph, F.col("dst").alias("node"))).distinct()
+    )
+    out_w = edges.groupBy(*graph, "src").agg(F.sum("weight").alias("W"))
     trans = (
-        edges.join(out_w, "src")
+        edges.join(out_w, [*graph, "src"])
         .where(F.col("W") > 0)
-        .select("src", "dst", (F.col("weight") / F.col("W")).alias("p"))
+        .select(*graph, "src", "dst", (F.col("weight") / F.col("W")).alias("p"))
         .checkpoint()
     )
-    nodes = (
-        nodes.join(out_w.select(F.col("src").alias("node"), "W"), "node", "left")
-        .select("node", F.coalesce(F.col("W") <= 0, F.lit(True)).alias("dangling"))
-        .checkpoint()
+    nodes = nodes.join(out_w.withColumnRenamed("src", "node"), [*graph, "node"], "left").select(
+        *graph, "node", F.coalesce(F.col("W") <= 0, F.lit(True)).alias("dangling")
     )
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
-    base, d = (1.0 - damping) / n, float(damping)
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank"), F.lit(1.0 / n).alias("old"))
-    step, delta = 0, float("inf")
+    start = 1.0 / F.col("n")
+    ranks = with_total(nodes, F.count("*").alias("n")).withColumns({"rank": start, "old": start}).checkpoint()
+    step, delta, d = 0, float("inf"), F.lit(float(damping))
     while delta > tol:
         step += 1
         inflow = (
-            trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
+            trans.join(ranks.select(*graph, F.col("node").alias("src"), "rank"), [*graph, "src"])
+            .groupBy(*graph, F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("lost"))
+        lost = F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("lost")
+        gained = F.coalesce("inflow", F.lit(0.0)) + F.col("lost") / F.col("n")
         ranks = (
-            attach_totals(ranks, dangling)
-            .join(inflow, "node", "left")
+            with_total(ranks, lost)
+            .join(inflow, [*graph, "node"], "left")
             .select(
+                *graph,
                 "node",
                 "dangling",
-                (F.lit(base) + F.lit(d) * (F.coalesce("inflow", F.lit(0.0)) + F.col("lost") / F.lit(float(n)))).alias(
-                    "rank"
-                ),
+                "n",
+                ((1 - d) / F.col("n") + d * gained).alias("rank"),
                 F.col("rank").alias("old"),
             )
             .checkpoint()
         )
         if step % check_every == 0:
-            delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-    total = ranks.agg(F.sum("rank").alias("total"))
-    return attach_totals(ranks, total).select("node", (F.col("rank") / F.col("total")).alias("rank"))
+            delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+    return with_total(ranks, F.sum("rank").alias("total")).select(
+        *graph, "node", (F.col("rank") / F.col("total")).alias("rank")
+    )
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Settlement of trips against the payments delivered for them."""
+"""Trips joined with the payments delivered for them: settlement and revenue."""
 
 from __future__ import annotations
 
@@ -42,3 +42,23 @@ def settle_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("overpaid")
     )
     return both.withColumn("status", status).drop("driven", "unclear")
+
+
+def zone_vendor_revenue(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per pickup zone and payment vendor: paid trips, fares, tips and the tip rate.
+
+    ``payments`` has one row per payment. A trip counts in the zone of its latest delivery
+    (the highest zone among equal ones). Payments are summed per trip and vendor before
+    the join, so repeated and corrected trip rows never multiply a payment, and payments
+    without a known trip are left out.
+    """
+    zones = trips.groupBy("trip_id").agg(F.max(F.struct("received_at", "pickup_zip"))["pickup_zip"].alias("pickup_zip"))
+    paid = payments.groupBy("trip_id", "vendor").agg(F.sum("fare_amount").alias("fare"), F.sum("tip_amount").alias("tip"))
+    amount = lambda c: F.round(F.coalesce(F.sum(c), F.lit(0.0)), 2)
+    report = (
+        paid.join(zones, "trip_id")
+        .groupBy("pickup_zip", "vendor")
+        .agg(F.count("*").alias("trips"), amount("fare").alias("fare_total"), amount("tip").alias("tip_total"))
+    )
+    rate = F.when(F.col("fare_total") > 0, F.col("tip_total") / F.col("fare_total"))
+    return report.withColumn("tip_rate", rate)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.sources.schemas import TRIP_COLUMNS
@@ -22,21 +22,35 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def latest_versions(
     df: DataFrame,
-    key: str = "trip_id",
+    key: str | Sequence[str] = "trip_id",
     order: Sequence[str] = ("received_at",),
     columns: Sequence[str] = TRIP_COLUMNS,
 ) -> DataFrame:
-    """One row per key: the greatest by ``order``, ties broken by comparing the other
-    columns in table order with NULL lowest.
+    """One row per key (one column or several): the greatest by ``order``, ties broken by
+    comparing the other columns in table order with NULL lowest.
 
     ``max`` of a struct is associative and idempotent, so the result does not depend on
     how rows are split into batches, on their order, or on merging a batch twice.
     """
-    others = [c for c in columns if c != key and c not in order]
-    ranked = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])
-    return df.groupBy(key).agg(F.max(ranked).alias("__v")).select(
-        key, *[F.col(f"__v.{c}").alias(c) for c in columns if c != key]
-    ).select(*columns)
+    keys = [key] if isinstance(key, str) else list(key)
+    ranked = [*order, *(c for c in columns if c not in keys and c not in order)]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("__v"))
+    return best.select(*[c if c in keys else F.col(f"__v.{c}").alias(c) for c in columns])
+
+
+def version_periods(
+    versions: DataFrame, key: str = "trip_id", received: str = "received_at", columns: Sequence[str] = TRIP_COLUMNS
+) -> DataFrame:
+    """The period in which each version of a key was current: from its arrival
+    (``valid_from``) to the next version's (``valid_to``, NULL for the latest).
+
+    ``versions`` has one row per key and arrival. A key has few versions, so the window
+    sorts small groups.
+    """
+    following = F.lead(received).over(Window.partitionBy(key).orderBy(received))
+    return versions.select(
+        *[c for c in columns if c != received], F.col(received).alias("valid_from"), following.alias("valid_to")
+    )
 
 
 def duplicate_audit(df: DataFrame, key: str = "trip_id", received: str = "received_at") -> DataFrame:

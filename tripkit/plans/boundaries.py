@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.operators import trips as ops
+from tripkit.operators.zones import ZoneGrid
 from tripkit.plans.session import use_utc
 from tripkit.sources.boundaries import boundaries_by_code, read_boundaries
-from tripkit.sources.feeds import read_trips
+from tripkit.sources.feeds import read_feed_tables, read_trips
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +58,15 @@ def zone_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("trip_rows", F.lit(0).cast("bigint")).alias("trip_rows"),
         F.coalesce("feature_count", F.lit(0).cast("bigint")).alias("feature_count"),
     )
+
+
+def feed_report_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw feed trip as a report trip: its GPS points become the zones that contain
+    them, so that the zone reports can run on the feeds."""
+    grid = ZoneGrid(_features(spark, data_dir))
+    trips = read_feed_tables(spark, data_dir)
+    for end in ("pickup", "dropoff"):
+        trips = grid.locate(trips, f"{end}_longitude", f"{end}_latitude", into=f"{end}_zip")
+    return trips.select(
+        "vendor", "pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount", "pickup_zip", "dropoff_zip"
+    )

@@ -1,40 +1,36 @@
-"""A curated trips table with one current row per trip, maintained by merging batches
-of arrivals.
-
-The table is a base snapshot plus deltas (merge on read). Merging a batch writes the
-batch's rows as a delta – a narrow write proportional to the batch, not to the table –
-and every ``compact_every`` deltas a compaction folds them into a new base. Reading resolves base and deltas with ``latest_versions`` (greatest
-``received_at``, ties broken column by column, NULL lowest). That choice is an
-associative, idempotent maximum, so the result does not depend on batch boundaries,
-on row order within a batch, or on when compaction ran.
-
-A commit log (one small row per delta or base, written last) makes a write current: a
-batch already in the log is skipped, so rerunning a merged batch changes nothing, and
-a failed merge leaves no log row, so a run resumes at the first batch not merged.
+"""Stored tables that are maintained by merging batches of arrivals.
+
+Merging a batch writes its rows as a new part, with no shuffle. Once ``fan_in`` parts of
+one level have gathered, they are folded into one part of the next level, so a row is
+rewritten only as often as the table grows ``fan_in``-fold, and a merge costs what its
+batch costs, not what the table holds. Reads resolve the few live parts together.
+
+What a table keeps of its rows is an associative, idempotent maximum, so the result does
+not depend on batch boundaries, on the order of batches, or on when parts were folded.
+
+A log (one small row per part, written last) makes a part current: a batch already in the
+log is skipped, so merging it again changes nothing, and a failed merge leaves no log row,
+so a run resumes at the first batch not merged. One writer at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tripkit.operators.versions import latest_versions
+from tripkit.operators.versions import latest_versions, version_periods
 from tripkit.sources.schemas import TRIP_COLUMNS
 
-LOG_SCHEMA = StructType(
-    [
-        StructField("seq", LongType(), False),
-        StructField("batch_key", StringType(), True),
-        StructField("kind", StringType(), False),
-        StructField("path", StringType(), False),
-    ]
-)
+LOG_SCHEMA = "seq bigint, batch_key string, level int, path string, replaces array<bigint>"
 
 
 class CuratedTable:
-    """A curated table under ``root``.
+    """The current row of every key: the version with the greatest ``received``.
 
     The log is read once when the table is opened and kept current by this object.
     """
@@ -45,12 +41,19 @@ class CuratedTable:
         root: str,
         key: str = "trip_id",
         columns: list[str] = TRIP_COLUMNS,
-        compact_every: int = 8,
+        fan_in: int = 8,
+        received: str = "received_at",
     ):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
         self.spark, self.root, self.key, self.columns = spark, root, key, list(columns)
-        self.compact_every = compact_every
+        self.fan_in, self.received = fan_in, received
         self.log = self._read_log()
 
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """What the table keeps of ``rows``."""
+        return latest_versions(rows, self.key, (self.received,), self.columns)
+
     def _read_log(self) -> list[dict]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").collect()
@@ -60,63 +63,66 @@ class CuratedTable:
             raise
         return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
 
-    def _append_log(self, kind: str, batch_key: str | None, path: str) -> None:
+    def _add_part(self, rows: DataFrame, level: int, batch_key: str | None, replaces: list[int]) -> None:
         seq = self.log[-1]["seq"] + 1 if self.log else 0
-        row = self.spark.range(1).select(
-            F.lit(seq).cast("bigint").alias("seq"),
-            F.lit(batch_key).cast("string").alias("batch_key"),
-            F.lit(kind).alias("kind"),
-            F.lit(path).alias("path"),
-        )
-        row.write.mode("append").parquet(f"{self.root}/log")
-        self.log.append({"seq": seq, "batch_key": batch_key, "kind": kind, "path": path})
-
-    def _next_seq(self) -> int:
-        return self.log[-1]["seq"] + 1 if self.log else 0
-
-    def _parts(self) -> tuple[dict | None, list[dict]]:
-        bases = [e for e in self.log if e["kind"] == "base"]
-        base = bases[-1] if bases else None
-        after = base["seq"] if base else -1
-        return base, [e for e in self.log if e["kind"] == "delta" and e["seq"] > after]
+        path = f"{self.root}/parts/{seq:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        entry = {"seq": seq, "batch_key": batch_key, "level": level, "path": path, "replaces": replaces}
+        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self.log.append(entry)
+
+    @property
+    def parts(self) -> list[dict]:
+        """Log entries of the live parts."""
+        replaced = {seq for e in self.log for seq in e["replaces"]}
+        return [e for e in self.log if e["seq"] not in replaced]
 
     @property
     def merged_batches(self) -> list[str]:
         """Keys of the batches already merged, in merge order."""
-        return [e["batch_key"] for e in self.log if e["kind"] == "delta"]
+        return [e["batch_key"] for e in self.log if e["batch_key"] is not None]
 
     def read(self, schema: StructType | None = None) -> DataFrame | None:
-        """The current table (one row per key), or None before the first merge."""
-        base, deltas = self._parts()
-        paths = ([base["path"]] if base else []) + [d["path"] for d in deltas]
-        if not paths:
-            return None
+        """What the table holds now, or None before the first merge."""
+        return self._resolved(self.parts, schema) if self.log else None
+
+    def _resolved(self, parts: list[dict], schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        parts = reader.parquet(*paths).select(*self.columns)
-        if not deltas:
-            return parts
-        return latest_versions(parts, key=self.key, columns=self.columns)
+        return self.resolve(reader.parquet(*[e["path"] for e in parts]).select(*self.columns))
 
     def merge(self, batch: DataFrame, batch_key: str) -> bool:
         """Merge one batch of rows; returns False (changing nothing) when ``batch_key``
         was merged before."""
         if batch_key in self.merged_batches:
             return False
-        path = f"{self.root}/deltas/{self._next_seq():08d}"
-        # The batch is stored as it arrived: a narrow scan-and-write with no shuffle.
-        # Versions are resolved on read and at compaction by the same maximum.
-        batch.select(*self.columns).write.mode("overwrite").parquet(path)
-        self._append_log("delta", batch_key, path)
-        if len(self._parts()[1]) >= self.compact_every:
-            self.compact()
+        self._add_part(batch.select(*self.columns), 0, batch_key, [])
+        self._fold()
         return True
 
-    def compact(self) -> None:
-        """Fold the deltas into a new base snapshot."""
-        base, deltas = self._parts()
-        if not deltas:
-            return
-        current = self.read()
-        path = f"{self.root}/bases/{self._next_seq():08d}"
-        current.write.mode("overwrite").parquet(path)
-        self._append_log("base", None, path)
+    def _fold(self) -> None:
+        """Fold levels that have gathered ``fan_in`` parts, from the lowest up."""
+        level = 0
+        while len(full := [e for e in self.parts if e["level"] == level]) >= self.fan_in:
+            self._add_part(self._resolved(full), level + 1, None, [e["seq"] for e in full])
+            level += 1
+
+
+class TripHistory(CuratedTable):
+    """Every version of each trip, one per arrival time.
+
+    Of differing rows that arrived at the same time, the greatest is kept, compared column
+    by column with NULL lowest. A batch merged late puts its versions in their place in time.
+    """
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return latest_versions(rows, (self.key, self.received), (), self.columns)
+
+    def periods(self, schema: StructType | None = None) -> DataFrame | None:
+        """All versions with the period in which each was current."""
+        versions = self.read(schema)
+        return versions and version_periods(versions, self.key, self.received, self.columns)
+
+    def as_of(self, time: dt.datetime) -> DataFrame | None:
+        """The trips as they were known at ``time``, one row each."""
+        versions = self.read()
+        return versions and super().resolve(versions.where(F.col(self.received) <= F.lit(time)))

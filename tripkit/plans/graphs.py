@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.functions.timing import week_start
 from tripkit.operators.graph import connected_components, pagerank
 from tripkit.plans.session import use_utc
 from tripkit.sources.feeds import read_trips
 
 
-def flow_edges(trips: DataFrame) -> DataFrame:
+def flow_edges(trips: DataFrame, *by: Column) -> DataFrame:
     """Directed zone pairs weighted by trips (rows with both zones known; same-zone
-    trips are self-loops)."""
+    trips are self-loops), for each value of ``by``."""
     known = trips.where(F.col("pickup_zip").isNotNull() & F.col("dropoff_zip").isNotNull())
-    return known.groupBy(F.col("pickup_zip").alias("src"), F.col("dropoff_zip").alias("dst")).agg(
+    return known.groupBy(*by, F.col("pickup_zip").alias("src"), F.col("dropoff_zip").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("weight")
     )
 
@@ -26,6 +27,15 @@ def zone_flow_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85
     return ranks.select(F.col("node").alias("zip_code"), "rank")
 
 
+def zone_flow_pagerank_weekly(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """PageRank of zones in each week's trip flow graph; weeks start on Monday (UTC)."""
+    use_utc(spark)
+    week = week_start("tpep_pickup_datetime").alias("week_start")
+    edges = flow_edges(read_trips(spark, data_dir), week).where(F.col("week_start").isNotNull())
+    ranks = pagerank(edges, damping=damping, by=["week_start"])
+    return ranks.select("week_start", F.col("node").alias("zip_code"), "rank")
+
+
 def zone_flow_components(spark: SparkSession, data_dir: str, min_trips: int = 10) -> DataFrame:
     """Zones grouped by busy links: two zones are linked when trips between them, both
     directions together, number at least ``min_trips``."""

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.operators import percentiles, sessions, trips as ops
+from tripkit.operators import fares, percentiles, sessions, trips as ops
+from tripkit.operators.settlement import zone_vendor_revenue as vendor_revenue
 from tripkit.operators.versions import distinct_rows, duplicate_audit
 from tripkit.plans.session import use_utc
 from tripkit.sources.feeds import read_trips
@@ -243,3 +244,14 @@ def duration_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_metrics_transformed(spark: SparkSession, data_dir: str, sql: str = LONGER_TRIPS_SQL) -> DataFrame:
     """The drop-off zone report after a caller's SQL query over the timed trips."""
     return ops.zone_metrics(_trips(spark, data_dir), zone="dropoff_zip", sql=sql)
+
+
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips charged more than three times the median fare between their two zones."""
+    return fares.fare_outliers(_trips(spark, data_dir))
+
+
+def zone_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid trips, fares, tips and tip rate per pickup zone and payment vendor."""
+    payments = spark.read.parquet(f"{data_dir}/trip_payments.parquet").dropDuplicates(["payment_id"])
+    return vendor_revenue(_trips(spark, data_dir), payments)
