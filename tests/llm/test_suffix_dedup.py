@@ -1,6 +1,10 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
+
 from tests.llm.rows import as_tables, documents
 from tripkit.llm import jobs, suffix_dedup
 
@@ -60,3 +64,25 @@ def test_overlapping_and_periodic_passages(spark, tmp_path, monkeypatch):
 
 def test_empty_table(spark, tmp_path):
     assert jobs.repeated_passages(spark, as_tables(documents(spark).limit(0), tmp_path)).count() == 0
+
+
+def test_equal_ranks_of_different_strings_do_not_match():
+    ranks, second = np.array([3, 7, 1 << 63], np.uint64), np.array([1, 2, 3], np.uint64)
+    sent = [suffix_dedup._messages(b, 2, 1, ranks, second + np.uint64(b) * (ranks == 7)) for b in (0, 1)]
+    replies = suffix_dedup._compare(pa.concat_tables(sent))
+    of = lambda block: replies.filter(pa.compute.equal(replies.column("to_part"), block))
+    assert suffix_dedup._answers(of(0), 2).tolist() == [0, 0, 0]
+    assert suffix_dedup._answers(of(1), 2).tolist() == [1, 0, 1]
+
+
+def test_second_fingerprints_depend_on_the_string_alone():
+    # Made-up text: one passage at three places, and once with two letters swapped.
+    passage = "".join(random.Random(5).choices("abcdef ", k=100))
+    swapped = passage[:40] + passage[41] + passage[40] + passage[42:]
+    texts = pa.table({"id": [1, 2], "text": ["x" + passage + "yz" + passage, passage + ("" if swapped == passage else swapped)]})
+    block = suffix_dedup._Block.of(texts, 100)
+    data = "".join(t.decode() for t in block.texts)
+    prints = block.second_prints(np.arange(len(block.place)), 100)
+    strings = [data[p : p + 100] for p in block.place.tolist()]
+    assert strings.count(passage) == 3
+    assert len(set(prints.tolist())) == len(set(strings)) == len(set(zip(strings, prints.tolist())))

@@ -3,8 +3,8 @@
 Every byte position gets a rank for the 1, 2, 4, ... bytes that start there, each from
 the pair of ranks half as long, up to the length that counts as a repeat. Ranks are
 64-bit fingerprints, so pairing them needs no global sort; Spark only has to compare
-ranks across the corpus, and it does so twice, dropping positions as soon as their
-prefix turns out to be unique:
+ranks across the corpus, each beside a second fingerprint, and it does so twice, dropping
+positions as soon as their prefix turns out to be unique:
 
 1. after 32 bytes, for sampled positions: of all 32-byte strings in a window, the one
    with the smallest rank. Equal windows sample the same string, whatever surrounds them;
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 4 << 20
 SAMPLE = 32  # bytes of a sampled string
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
-BYTE_RANK = np.random.default_rng(20240302).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_RANK, BYTE_VALUE = np.random.default_rng(20240302).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
+PLACE = int(MIX[0])  # odd, so that it has an inverse modulo 2 ** 64
 MESSAGE = "to_part int, part int, step int, data binary"
 
 
@@ -105,83 +106,82 @@ class _Block:
         context[sample[context[sample] != content]] = 0
         return cls(ids, texts, starts, place, rank, np.repeat(np.arange(len(first)), size), samples, sample, context)
 
-    def open_windows(self, seen: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    def open_windows(self, answers: np.ndarray) -> np.ndarray:
         """Windows to compare at full length: other blocks hold their sample in other
         contexts, and no earlier block holds all of their run."""
-        return (shared & ~seen)[self.sample][self.run]
+        return np.flatnonzero((answers == 2)[self.sample][self.run])
 
+    def second_prints(self, windows: np.ndarray, length: int) -> np.ndarray:
+        """Fingerprints of the windows' strings that do not depend on their ranks: sums of
+        a random value per byte, times a power that tells its place in the string."""
+        data = np.frombuffer(b"".join(self.texts), np.uint8)
+        powers = lambda base: np.cumprod(np.full(len(data), base, np.uint64))
+        sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUE[data] * powers(PLACE))]
+        at = self.place[windows]
+        return (sums[at + length] - sums[at]) * powers(pow(PLACE, -1, 1 << 64))[at]
 
-def _slices(values: np.ndarray, parts: int) -> list[slice]:
-    """Sorted values dealt to ``parts`` ranges of equal width."""
-    bounds = [(k << 64) // parts for k in range(1, parts)]
-    edges = np.r_[0, np.searchsorted(values, np.array(bounds, np.uint64)), len(values)]
-    return [slice(a, b) for a, b in zip(edges, edges[1:])]
 
+def _messages(block: int, step: int, parts: int, values: np.ndarray, more: np.ndarray) -> pa.Table:
+    """Sorted ``values``, each with its entry of ``more``, dealt to ``parts`` ranges of
+    equal width; ranges without a value get no message."""
+    high, low, n = values >> np.uint64(32), values & np.uint64(0xFFFFFFFF), np.uint64(parts)
+    to_part = (high * n + (low * n >> np.uint64(32))) >> np.uint64(32)
+    first = np.flatnonzero(np.r_[True, to_part[1:] != to_part[:-1]][: len(values)])
+    sizes = np.diff(np.r_[first, len(values)])
+    return _table(to_part[first], np.full(len(first), block), step, np.stack([values, more], axis=1), sizes)
 
-def _messages(block: int, step: int, parts: int, values: np.ndarray, *more: np.ndarray) -> pa.Table:
-    rows = [
-        (k, block, step, b"".join(x[s].tobytes() for x in (values, *more)))
-        for k, s in enumerate(_slices(values, parts))
-        if s.start < s.stop
-    ]
-    return _table(rows)
 
+def _table(to_part: np.ndarray, part: np.ndarray, step: int, data: np.ndarray, sizes: np.ndarray) -> pa.Table:
+    """Messages that hold the next ``sizes`` rows of ``data`` each."""
+    width = data.itemsize * (data.shape[1] if data.ndim == 2 else 1)
+    ends = np.r_[0, np.cumsum(sizes * width)].astype(np.int64)
+    cut = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data.tobytes())])
+    numbers = (pa.array(x.astype(np.int32)) for x in (to_part, part, np.full(len(sizes), step)))
+    return pa.table([*numbers, cut.cast(pa.binary())], ["to_part", "part", "step", "data"])
 
-def _table(rows: list[tuple]) -> pa.Table:
-    columns = list(zip(*rows)) or [()] * 4
-    kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary())
-    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], ["to_part", "part", "step", "data"])
 
+def _joined(messages: pa.Table, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(messages.column("data").to_pylist()), kind)
 
-def _answers(replies: pa.Table, step: int, values: np.ndarray, parts: int, flags: int) -> list[np.ndarray]:
-    """Per flag and value of a block, what the other side found."""
-    out = [np.zeros(len(values), bool) for _ in range(flags)]
-    cut = _slices(values, parts)
-    for part, at, data in zip(*(replies.column(c).to_pylist() for c in ("part", "step", "data"))):
-        if at == step:
-            n = cut[part].stop - cut[part].start
-            bits = np.unpackbits(np.frombuffer(data, np.uint8)).astype(bool).reshape(flags, -1)[:, :n]
-            for found, b in zip(out, bits):
-                found[cut[part]] = b
-    return out
+
+def _answers(replies: pa.Table, step: int) -> np.ndarray:
+    """What the other side found for each value that a block sent in ``step``, in order."""
+    return _joined(replies.filter(pa.compute.equal(replies.column("step"), step)).sort_by("part"), np.uint8)
 
 
 def _compare(messages: pa.Table) -> pa.Table:
     """Hold all blocks' ranks of one range against each other.
 
-    In step 1 a value comes with its context. The answers say whether an earlier block
-    has it in the same context, and whether any two blocks have it in different ones. In
-    step 2 the answer says whether an earlier block has the value.
+    In step 1 a value comes with its context. Bit 0 of an answer says whether an earlier
+    block has it in the same context, bit 1 whether any two blocks have it in different
+    ones. In step 2 it comes with its second fingerprint, and bit 0 says whether an earlier
+    block has both.
     """
     messages = messages.sort_by("part")
     step = messages.column("step")[0].as_py()
-    fields = 2 if step == 1 else 1
-    data = [np.frombuffer(d, np.uint64).reshape(fields, -1) for d in messages.column("data").to_pylist()]
-    values = np.concatenate(data, axis=1)
-    order = np.lexsort(values[::-1]) if fields == 2 else np.argsort(values[0], kind="stable")
-    values = values[:, order]
-    new = np.r_[True, (values[:, 1:] != values[:, :-1]).any(axis=0)]
-    flags = np.zeros((fields, len(order)), bool)
-    flags[0, order] = ~new & (values[-1] != 0) if fields == 2 else ~new
-    if fields == 2:
-        group = np.cumsum(np.r_[True, values[0, 1:] != values[0, :-1]]) - 1
-        flags[1, order] = (np.bincount(group, new | (values[1] == 0)) > 1)[group]
-    rows, at = [], 0
-    here = messages.column("to_part")[0].as_py()
-    for block, d in zip(messages.column("part").to_pylist(), data):
-        part = flags[:, at : at + d.shape[1]]
-        rows.append((block, here, step, np.packbits(part, axis=1).tobytes()))
-        at += d.shape[1]
-    return _table(rows)
-
-
-def _repeated(block: _Block, replies: pa.Table, parts: int) -> np.ndarray:
+    sent = _joined(messages, np.uint64).reshape(-1, 2)
+    order = np.lexsort((sent[:, 1], sent[:, 0]))
+    value, more = sent[order, 0], sent[order, 1]
+    other = np.r_[True, value[1:] != value[:-1]]
+    new = other | np.r_[True, more[1:] != more[:-1]]
+    found = (~new).astype(np.uint8)
+    if step == 1:
+        found[more == 0] = 0
+        group = np.cumsum(other) - 1
+        found |= ((np.bincount(group, new | (more == 0)) > 1)[group] << 1).astype(np.uint8)
+    answers = np.empty_like(found)
+    answers[order] = found
+    sizes = pa.compute.binary_length(messages.column("data")).to_numpy() // 16
+    return _table(messages.column("part").to_numpy(), messages.column("to_part").to_numpy(), step, answers, sizes)
+
+
+def _repeated(block: _Block, replies: pa.Table) -> np.ndarray:
     """First bytes of all windows that also start earlier in the corpus."""
-    seen, shared = _answers(replies, 1, block.samples, parts, 2)
-    found = seen[block.sample][block.run]
-    open_ = np.flatnonzero(block.open_windows(seen, shared))
-    values, number = np.unique(block.rank[open_], return_inverse=True)
-    found[open_[_answers(replies, 2, values, parts, 1)[0][number]]] = True
+    answers = _answers(replies, 1)
+    found = (answers & 1).astype(bool)[block.sample][block.run]
+    open_ = block.open_windows(answers)
+    number = np.unique(block.rank[open_], return_inverse=True)[1]
+    found[open_[_answers(replies, 2)[number] == 1]] = True
     # Within the block: all but the first window of each rank that occurs twice.
     ordered = np.sort(block.rank)
     twice = np.zeros(1 << 22, bool)
@@ -225,7 +225,7 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", length
     the same text. Returns one row per row of ``df``: ``id``, ``n_bytes``, ``removed`` (the
     removed byte spans, in order and apart), and ``kept``, the remaining UTF-8 bytes, which
     a cut may leave inside a character. NULL texts are empty. Strings are compared by
-    64-bit fingerprints, and matches never cross texts.
+    128 bits of fingerprints, and matches never cross texts.
 
     The texts are shuffled once, and each later step reads that shuffle again.
     """
@@ -254,12 +254,13 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", length
 
     def full(table: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block.of(table, length)
-        open_ = block.open_windows(*_answers(replies, 1, block.samples, parts, 2))
-        return _messages(table.column("part")[0].as_py(), 2, parts, np.unique(block.rank[open_]))
+        open_ = block.open_windows(_answers(replies, 1))
+        values, first = np.unique(block.rank[open_], return_index=True)
+        return _messages(table.column("part")[0].as_py(), 2, parts, values, block.second_prints(open_[first], length))
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block.of(table, length)
-        return _cut(block, _repeated(block, replies, parts), length, kind)
+        return _cut(block, _repeated(block, replies), length, kind)
 
     by_range = lambda messages: messages.groupBy("to_part").applyInArrow(_compare, MESSAGE)
     first = by_range(blocks.applyInArrow(sample, MESSAGE))
