@@ -67,8 +67,8 @@ def test_empty_table(spark, tmp_path):
 
 
 def test_equal_ranks_of_different_strings_do_not_match():
-    ranks, second = np.array([3, 7, 1 << 63], np.uint64), np.array([1, 2, 3], np.uint64)
-    sent = [suffix_dedup._messages(b, 2, 1, ranks, second + np.uint64(b) * (ranks == 7)) for b in (0, 1)]
+    ranks, second = np.array([3, 7, 1 << 63], np.uint64), np.array([1, 2, 3], np.uint32)
+    sent = [suffix_dedup._messages(b, 2, 1, ranks, second + np.uint32(b) * (ranks == 7)) for b in (0, 1)]
     replies = suffix_dedup._compare(pa.concat_tables(sent))
     of = lambda block: replies.filter(pa.compute.equal(replies.column("to_part"), block))
     assert suffix_dedup._answers(of(0), 2).tolist() == [0, 0, 0]

@@ -113,12 +113,14 @@ class _Block:
 
     def second_prints(self, windows: np.ndarray, length: int) -> np.ndarray:
         """Fingerprints of the windows' strings that do not depend on their ranks: sums of
-        a random value per byte, times a power that tells its place in the string."""
+        a random value per byte, times a power that tells its place in the string. The
+        upper 32 bits are kept, which mix best."""
         data = np.frombuffer(b"".join(self.texts), np.uint8)
         powers = lambda base: np.cumprod(np.full(len(data), base, np.uint64))
         sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUE[data] * powers(PLACE))]
         at = self.place[windows]
-        return (sums[at + length] - sums[at]) * powers(pow(PLACE, -1, 1 << 64))[at]
+        prints = (sums[at + length] - sums[at]) * powers(pow(PLACE, -1, 1 << 64))[at]
+        return (prints >> np.uint64(32)).astype(np.uint32)
 
 
 def _messages(block: int, step: int, parts: int, values: np.ndarray, more: np.ndarray) -> pa.Table:
@@ -128,7 +130,8 @@ def _messages(block: int, step: int, parts: int, values: np.ndarray, more: np.nd
     to_part = (high * n + (low * n >> np.uint64(32))) >> np.uint64(32)
     first = np.flatnonzero(np.r_[True, to_part[1:] != to_part[:-1]][: len(values)])
     sizes = np.diff(np.r_[first, len(values)])
-    return _table(to_part[first], np.full(len(first), block), step, np.stack([values, more], axis=1), sizes)
+    words = lambda x: x.view(np.uint32).reshape(len(values), x.itemsize // 4)
+    return _table(to_part[first], np.full(len(first), block), step, np.hstack([words(values), words(more)]), sizes)
 
 
 def _table(to_part: np.ndarray, part: np.ndarray, step: int, data: np.ndarray, sizes: np.ndarray) -> pa.Table:
@@ -159,9 +162,10 @@ def _compare(messages: pa.Table) -> pa.Table:
     """
     messages = messages.sort_by("part")
     step = messages.column("step")[0].as_py()
-    sent = _joined(messages, np.uint64).reshape(-1, 2)
-    order = np.lexsort((sent[:, 1], sent[:, 0]))
-    value, more = sent[order, 0], sent[order, 1]
+    kind = np.dtype([("value", np.uint64), ("more", np.uint64 if step == 1 else np.uint32)])
+    sent = _joined(messages, kind)
+    order = np.lexsort((sent["more"], sent["value"]))
+    value, more = sent["value"][order], sent["more"][order]
     other = np.r_[True, value[1:] != value[:-1]]
     new = other | np.r_[True, more[1:] != more[:-1]]
     found = (~new).astype(np.uint8)
@@ -171,7 +175,7 @@ def _compare(messages: pa.Table) -> pa.Table:
         found |= ((np.bincount(group, new | (more == 0)) > 1)[group] << 1).astype(np.uint8)
     answers = np.empty_like(found)
     answers[order] = found
-    sizes = pa.compute.binary_length(messages.column("data")).to_numpy() // 16
+    sizes = pa.compute.binary_length(messages.column("data")).to_numpy() // kind.itemsize
     return _table(messages.column("part").to_numpy(), messages.column("to_part").to_numpy(), step, answers, sizes)
 
 
@@ -225,7 +229,7 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", length
     the same text. Returns one row per row of ``df``: ``id``, ``n_bytes``, ``removed`` (the
     removed byte spans, in order and apart), and ``kept``, the remaining UTF-8 bytes, which
     a cut may leave inside a character. NULL texts are empty. Strings are compared by
-    128 bits of fingerprints, and matches never cross texts.
+    96 bits of fingerprints, and matches never cross texts.
 
     The texts are shuffled once, and each later step reads that shuffle again.
     """
