@@ -32,7 +32,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that over a tenth of a source's documents share."""
+    """Remove the lines that too many of a source's documents share."""
     found = line_dedup.drop_site_boilerplate(docs, into="__lines")
     return _with_text(found, "__lines.clean_text", docs.columns)
 

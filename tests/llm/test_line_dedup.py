@@ -4,7 +4,7 @@ from tests.llm.rows import DOCUMENTS, as_tables, documents
 from tripkit.llm import jobs
 
 
-def plain(docs, ratio=0.1, least=5):
+def plain(docs, ratio=0.03, least=5):
     blank = " \t\n\x0b\f\r"
     pages, with_line = Counter(), defaultdict(Counter)
     for _, source, text in docs:
@@ -39,5 +39,18 @@ def test_odd_documents(spark, tmp_path):
     assert rows_of(jobs.site_line_dedup(spark, as_tables(df, tmp_path))) == want
 
 
+def test_section_footer_goes_on_every_site_and_written_lines_stay(spark, tmp_path):
+    # Made-up sites of 200 pages: a section's footer on 7 to 13 % of them, a stock phrase on 2 %.
+    footer, phrase = "All rights reserved by the section.", "To be continued."
+    pages = []
+    for site, with_footer in enumerate((14, 17, 20, 23, 26)):
+        for i in range(200):
+            extra = footer if i < with_footer else phrase if i >= 196 else f"The end of page {i}."
+            pages.append((1000 * site + i, f"Page {i} of site {site}.\n{extra}", "en", f"site {site}"))
+    found = jobs.site_line_dedup(spark, as_tables(documents(spark, pages), tmp_path)).collect()
+    assert not any(footer in r.clean_text for r in found)
+    assert sum(r.n_dropped for r in found) == 14 + 17 + 20 + 23 + 26
+
+
 def test_empty_table(spark, tmp_path):
     assert jobs.site_line_dedup(spark, as_tables(documents(spark).limit(0), tmp_path)).count() == 0

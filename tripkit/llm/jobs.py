@@ -105,7 +105,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that over a tenth of its source's pages share."""
+    """Every document without the lines that too many of its source's pages share."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     return line_dedup.drop_site_boilerplate(docs).select("doc_id", "source", "line_dedup.*")
 

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tripkit.llm.columns import broadcast_if_small, lines, total
 
+# A template prints its lines on every page of a section, and a section can be a few
+# hundredths of a site; lines that people write hardly come back on one page in a hundred.
+MAX_RATIO = 0.03
+
 
 def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
 def site_boilerplate(
-    df: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 5
+    df: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = 5
 ) -> DataFrame:
     """``(host, lines, pages)``: per host the hashes of its boilerplate lines.
 
@@ -44,7 +48,7 @@ def drop_site_boilerplate(
     host: str = "source",
     text: str = "text",
     into: str = "line_dedup",
-    max_ratio: float = 0.1,
+    max_ratio: float = MAX_RATIO,
     min_pages: int = 5,
 ) -> DataFrame:
     """Add ``into``, a struct of each page's text without its site's boilerplate lines.
