@@ -4,7 +4,7 @@ from tests.llm.rows import DOCUMENTS, as_tables, documents
 from tripkit.llm import jobs
 
 
-def plain(docs, ratio=0.03, least=5):
+def plain(docs, ratio=0.03, least=3):
     blank = " \t\n\x0b\f\r"
     pages, with_line = Counter(), defaultdict(Counter)
     for _, source, text in docs:
@@ -52,5 +52,13 @@ def test_section_footer_goes_on_every_site_and_written_lines_stay(spark, tmp_pat
     assert sum(r.n_dropped for r in found) == 14 + 17 + 20 + 23 + 26
 
 
+def test_small_sites_lose_their_footer_but_no_page_stored_twice(spark, tmp_path):
+    # Made-up sites: three and four pages with a footer each, and one page stored twice.
+    pages = [(10 * n + i, f"Page {i} of {n}.\nFooter of the site.", "en", f"site {n}") for n in (3, 4) for i in range(n)]
+    twice = [(100 + i, "The only page.\nIts second line.", "en", "site 2") for i in range(2)]
+    found = jobs.site_line_dedup(spark, as_tables(documents(spark, pages + twice), tmp_path)).collect()
+    assert {(r.source, r.n_lines, r.n_dropped) for r in found} == {("site 2", 2, 0), ("site 3", 2, 1), ("site 4", 2, 1)}
+
+
 def test_empty_table(spark, tmp_path):
     assert jobs.site_line_dedup(spark, as_tables(documents(spark).limit(0), tmp_path)).count() == 0

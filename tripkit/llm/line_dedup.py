@@ -10,6 +10,8 @@ from tripkit.llm.columns import broadcast_if_small, lines, total
 # A template prints its lines on every page of a section, and a section can be a few
 # hundredths of a site; lines that people write hardly come back on one page in a hundred.
 MAX_RATIO = 0.03
+# Two pages with common lines may be one page stored twice, which would lose its whole text.
+MIN_PAGES = 3
 
 
 def _key(line: Column) -> Column:
@@ -17,7 +19,7 @@ def _key(line: Column) -> Column:
 
 
 def site_boilerplate(
-    df: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = 5
+    df: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """``(host, lines, pages)``: per host the hashes of its boilerplate lines.
 
@@ -49,7 +51,7 @@ def drop_site_boilerplate(
     text: str = "text",
     into: str = "line_dedup",
     max_ratio: float = MAX_RATIO,
-    min_pages: int = 5,
+    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """Add ``into``, a struct of each page's text without its site's boilerplate lines.
 
