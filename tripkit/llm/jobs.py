@@ -12,6 +12,7 @@ from tripkit.llm import (
     decontamination,
     line_dedup,
     packing,
+    periodic_runs,
     pii,
     quality_classifier,
     quality_rules,
@@ -190,3 +191,23 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, pii.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and digests of
+    all runs and of the text without a run's repeats."""
+    found = periodic_runs.add_runs(docs.select("doc_id", "text")).select("doc_id", "periodic.*")
+    listed = F.transform("runs", lambda r: F.concat_ws(",", *[r[f].cast("string") for f in ("start", "length", "period")]))
+    first = F.array_min(
+        F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period")))
+    )
+    return found.withColumn("longest", first).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.start",
+        (-F.col("longest.shorter")).alias("length"),
+        "longest.period",
+        F.expr("-1000 * longest.shorter div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
