@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tripkit.llm import (
     decontamination,
+    hard_negatives,
     line_dedup,
+    nearest,
     packing,
     periodic_runs,
     pii,
@@ -211,3 +213,13 @@ def periodic_passages(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def training_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth vector, as triples of anchor, positive, negative."""
+    return hard_negatives.mine_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    return nearest.nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
