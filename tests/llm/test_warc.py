@@ -1,5 +1,9 @@
+import gzip
 import hashlib
 import random
+import zlib
+
+from pyspark.sql import functions as F
 
 from tests.llm.rows import as_tables
 from tripkit.llm import jobs, warc
@@ -45,6 +49,24 @@ def test_odd_pages(spark, tmp_path):
     assert jobs.archived_pages(spark, none).count() == 0
 
 
+def test_every_odd_payload_alone_in_a_file(spark, tmp_path):
+    # Made-up payloads that end or consist of line breaks, or look like gzip members.
+    html = ["a\r\n", "a\r\n\r\n", "\r", "\n", "\r\n" * 700, "\x1f\x08\x00\x03\x00" * 300, "é\r\n\r", "x" * 3_000_000]
+    for i, payload in enumerate(html):
+        pages = spark.createDataFrame([(i, f"http://example.com/{i}", payload)], "page_id bigint, url string, html string")
+        check(spark, as_tables(pages, tmp_path / str(i), pages=pages.coalesce(1)))
+
+
+def test_archives_are_gzip_with_a_member_per_record(spark, tmp_path):
+    pages = spark.range(5).selectExpr("id", "'http://example.com' AS url", "repeat('text ', 99) AS html")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "w"), "id", "url", "html", F.current_timestamp())
+    data = b"".join(p.read_bytes() for p in (tmp_path / "w").glob("part-*"))
+    records = gzip.decompress(data).split(b"WARC/1.1\r\n")[1:]
+    assert len(records) == 5 and all(r.endswith(b"text \r\n\r\n") for r in records)
+    first = zlib.decompressobj(31)
+    assert first.decompress(data) == b"WARC/1.1\r\n" + records[0] and first.unused_data
+
+
 def test_loser_tree_merges_runs():
     random.seed(2)
     for k in range(12):

@@ -1,20 +1,26 @@
 """WARC archives: write captures, read them back, and index them in capture order.
 
-Archives are plain WARC 1.1 records in gzip files. Spark's text source writes and reads
-them: a record ends with two line breaks, which serve as its line separator, so archives
-can lie in any store that Spark reaches, and lost tasks are written again.
+Archives hold WARC 1.1 records, each compressed as a gzip member of its own, as WARC
+readers expect. An empty member follows every record: it means nothing to gzip, and serves
+Spark's text source as line separator. So archives can lie in any store that Spark
+reaches, long ones are read by many tasks, and lost tasks are written again. Their files
+end in ``.txt``; other tools may want them renamed to ``.warc.gz``.
 """
 
 from __future__ import annotations
 
+import gzip
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BREAK = "\r\n\r\n"
+# The gzip member of no bytes. Members of UTF-8 text never hold these bytes by themselves.
+EMPTY_MEMBER = bytes.fromhex("1f8b0800000000000003" "0300" "00000000" "00000000")
+AS_LINES = {"encoding": "ISO-8859-1", "lineSep": EMPTY_MEMBER.decode("latin-1")}
 RECORD = (
     "key string, url string, captured_at string, record_type string, refers_to string, "
     "payload_digest string, payload_bytes bigint, payload binary"
@@ -44,7 +50,7 @@ def mark_revisits(df: DataFrame, key: str, payload: str, min_bytes: int = 1000)
 
 
 def write_archives(df: DataFrame, path: str, key: str, url: str, payload: str, captured_at: Column) -> None:
-    """Write one record per row of ``df`` into gzip WARC files under ``path``.
+    """Write one record per row of ``df`` into compressed WARC files under ``path``.
 
     A NULL payload is empty; line breaks in a URL are percent-encoded. Repeated rows are
     written each. Copies of a large payload become revisit records without it.
@@ -74,40 +80,28 @@ def write_archives(df: DataFrame, path: str, key: str, url: str, payload: str, c
         "Content-Length": F.octet_length(body).cast("string"),
     }
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{k}: "), v) for k, v in fields.items()])
-    record = F.concat(head, F.lit(BREAK), body)
-    rows.select(record.alias("value")).write.option("lineSep", BREAK).option("compression", "gzip").text(path)
+    record = F.concat(head, F.lit(BREAK), body, F.lit(BREAK)).cast("binary")
 
+    def compressed(records: pa.Array) -> pa.Array:
+        return pa.array([gzip.compress(r.as_py(), 6, mtime=0) for r in records], pa.binary())
 
-def _records(parts: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of every record in a stream that was split at ``BREAK``.
+    member = F.arrow_udf(compressed, "binary")(record)
+    rows.select(member.cast("string").alias("value")).write.options(**AS_LINES).text(path)
 
-    Blocks are cut by their ``Content-Length``, so they may hold such breaks themselves.
-    """
-    mark = BREAK.encode()
-    held = bytearray()
-    need = 0
-    for part in parts:
-        held += part
-        held += mark
-        while len(held) >= max(need, 1) and (end := held.find(mark)) >= 0:
-            lines = held[:end].decode("utf-8", "replace").split("\r\n")
-            fields = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)
-            start = end + len(mark)
-            stop = start + int(fields["Content-Length"])
-            need = stop + len(mark)
-            if len(held) < need:
-                break
-            yield fields, bytes(held[start:stop])
-            del held[:need]
-            need = 0
+
+def _record(member: bytes) -> tuple[dict[str, str], bytes]:
+    """Header fields and block of the record in a gzip member."""
+    head, _, rest = gzip.decompress(member).partition(BREAK.encode())
+    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    return fields, rest[: int(fields["Content-Length"])]
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the gzip WARC files under ``path``, as ``RECORD`` columns.
+    """All records of the WARC files that ``write_archives`` left under ``path``, as
+    ``RECORD`` columns.
 
     ``payload`` is the HTTP body, NULL in a revisit record; ``payload_bytes`` and
-    ``payload_digest`` are those of the full payload in either case. Gzip files are read
-    whole by one task each, record by record.
+    ``payload_digest`` are those of the full payload in either case.
     """
 
     def key_of(uri: str | None) -> str | None:
@@ -115,7 +109,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for f, block in _records(part for b in batches for part in b.column(0).to_pylist()):
+        for f, block in (_record(member) for b in batches for member in b.column(0).to_pylist()):
             head, _, payload = block.partition(BREAK.encode())
             sent = dict(x.split(": ", 1) for x in head.decode("latin-1").split("\r\n")[1:])
             row = (
@@ -135,7 +129,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     kinds = [text, text, text, text, text, text, pa.int64(), pa.binary()]
     names = [f.split()[0] for f in RECORD.split(", ")]
     batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-    parts = spark.read.option("lineSep", BREAK).schema("value string").text(path)
+    parts = spark.read.options(**AS_LINES).schema("value string").text(path)
     return parts.select(F.col("value").cast("binary")).mapInArrow(parse, RECORD)
 
 
