@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from tests.llm.rows import DOCUMENTS, as_tables, documents
 from tripkit.llm import jobs
@@ -54,6 +55,17 @@ def test_base_spans_of_odd_texts(spark, tmp_path):
     assert jobs.personal_data(spark, as_tables(df.limit(0), tmp_path / "b")).count() == 0
 
 
+def test_work_grows_with_the_number_of_identifiers(spark, tmp_path):
+    # Made-up tables of numbers, addresses and cards: 200,000 identifiers in one text.
+    rows = [(1, " ".join(map(str, range(200_000))), "en", "a"), (2, "card 4111-1111-1111-1111 x1@y2.org 1.2.3.4\n" * 50_000, "en", "a")]
+    df = documents(spark, rows)
+    folder = as_tables(df, tmp_path)
+    began = time.monotonic()
+    found = jobs.personal_data(spark, folder).collect()
+    assert time.monotonic() - began < 60
+    assert rows_of(found) == plain(df.select("doc_id", "text").collect())
+
+
 def test_base_spans_of_whole_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     assert rows_of(jobs.personal_data(spark, sf001).collect()) == plain(docs)

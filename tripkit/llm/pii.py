@@ -2,8 +2,8 @@
 
 Fixed rules find emails, IP addresses, payment cards and phone numbers. These seeds
 teach patterns: the word before an identifier together with the identifier's shape.
-Patterns and the identifiers that they cover form a graph, over which trust spreads in a
-few rounds: a pattern is trusted as far as the identifiers it covers are, and an unknown
+Patterns and the identifiers that they cover form a graph, over which trust spreads until
+it settles: a pattern is trusted as far as the identifiers it covers are, and an unknown
 identifier as far as its patterns are. Trusted patterns then mark identifiers that no rule
 accepts, such as an address with a typing error in a place where addresses stand.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.llm.columns import let, total
+from tripkit.llm.columns import let, running_totals, total
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -30,7 +30,7 @@ BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 # Words that may identify someone: they hold a digit or an at sign.
 IDENTIFIER = r"(?<![^ \t\n\x0B\f\r])[^ \t\n\x0B\f\r0-9@]*+[0-9@][^ \t\n\x0B\f\r]*+"
-CONTEXT = 60  # characters before an identifier in which its preceding word is sought
+SPACED_WORD = r"^[ \t\n\x0B\f\r]+([^ \t\n\x0B\f\r]+)"
 
 
 def _found(text: Column, pattern: str) -> Column:
@@ -38,18 +38,16 @@ def _found(text: Column, pattern: str) -> Column:
     ``match`` and the text ``before`` it since the last one."""
 
     def located(matches: Column, between: Column) -> Column:
-        none = F.array().cast("array<struct<start: int, end: int, match: string, before: string>>")
-
-        def add(acc: Column, i: Column) -> Column:
-            start = acc["at"] + F.length(F.get(between, i))
-            end = start + F.length(F.get(matches, i))
-            span = F.struct(
-                start.alias("start"), end.alias("end"), F.get(matches, i).alias("match"), F.get(between, i).alias("before")
-            )
-            return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-
-        first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), first, add, lambda acc: acc["spans"])
+        moved = F.transform(
+            matches, lambda _, i: F.length(F.get(between, i)) + F.coalesce(F.length(F.get(matches, i - 1)), F.lit(0))
+        )
+        span = lambda m, i, start: F.struct(
+            start.cast("int").alias("start"),
+            (start + F.length(m)).cast("int").alias("end"),
+            m.alias("match"),
+            F.get(between, i).alias("before"),
+        )
+        return let(running_totals(moved), lambda at: F.transform(matches, lambda m, i: span(m, i, F.get(at, i))))
 
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return let(matches, lambda m: F.when(F.size(m) > 0, let(F.split(text, pattern, -1), lambda b: located(m, b))))
@@ -91,31 +89,46 @@ def _shape(token: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(token, r"\p{L}+", "a"), "[0-9]+", "9")
 
 
+def _touches(spans: Column, m: Column) -> Column:
+    """Whether ``m`` overlaps one of ``spans``, which lie in order and apart: the last one
+    that starts before its end is found by halving."""
+    steps = F.sequence(F.ceil(F.log2(F.size(spans) + 1)).cast("int"), F.lit(0))
+
+    def step(found: Column, k: Column) -> Column:
+        next_ = found + F.pow(F.lit(2), k).cast("int")
+        return F.when(F.get(spans, next_ - 1)["start"] < m["end"], next_).otherwise(found)
+
+    before = F.aggregate(steps, F.lit(0), step)
+    return F.when(F.size(spans) > 0, F.get(spans, before - 1)["end"] > m["start"])
+
+
 def candidates(text: Column, base: Column) -> Column:
     """Identifier-like words with their ``pattern`` (the word before and their shape),
     and the ``kind`` of the accepted span that they lie in or touch, if any."""
 
-    def describe(m: Column) -> Column:
-        word = F.regexp_extract(F.right(m["before"], F.lit(CONTEXT)), r"([^ \t\n\x0B\f\r]+)[ \t\n\x0B\f\r]+$", 1)
-        known = F.filter(base, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
+    def describe(m: Column, by_kind: Column) -> Column:
+        word = F.reverse(F.regexp_extract(F.reverse(m["before"]), SPACED_WORD, 1))
         return F.struct(
             F.concat_ws(" ", F.lower(word), _shape(m["match"])).alias("pattern"),
             m["match"].alias("instance"),
-            F.get(known, F.lit(0))["kind"].alias("kind"),
+            F.coalesce(*[F.when(_touches(by_kind[k], m), k) for k in KINDS]).alias("kind"),
             m["start"].alias("start"),
             m["end"].alias("end"),
         )
 
-    return F.transform(_found(text, IDENTIFIER), describe)
+    of = lambda kind: F.filter(base, lambda s: s["kind"] == kind).alias(kind)
+    by_kind = F.struct(*map(of, KINDS))
+    return let(by_kind, lambda b: F.transform(_found(text, IDENTIFIER), lambda m: describe(m, b)))
 
 
-def trusted_patterns(seen: DataFrame, rounds: int = 4, least_seeds: int = 3, trust: float = 0.8) -> DataFrame:
+def trusted_patterns(seen: DataFrame, least_seeds: int = 3, trust: float = 0.8, settled: float = 0.001) -> DataFrame:
     """``(pattern, kind)`` of the patterns that mark identifiers reliably.
 
     ``seen`` has one row per identifier-like word: ``pattern``, ``instance``, and ``kind``
     where a rule accepts it. The graph's edges are counted once; in every round patterns
     average the trust of their instances, and unknown instances that of their patterns,
-    per kind. A pattern needs ``least_seeds`` different accepted instances.
+    per kind. Trust only ever grows, and rounds end when no pattern gains over ``settled``.
+    A pattern needs ``least_seeds`` different accepted instances.
     """
     edges = seen.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")).checkpoint()
     seeds = edges.where("kind IS NOT NULL").groupBy("pattern", "kind").agg(F.count("*").alias("seeds"))
@@ -124,7 +137,8 @@ def trusted_patterns(seen: DataFrame, rounds: int = 4, least_seeds: int = 3, tru
     unknown = edges.where("kind IS NULL").select("pattern", "instance")
     links = unknown.groupBy("instance").agg(F.count("*").alias("links"))
     patterns = known.withColumn("trust", F.col("seeds") / F.col("size"))
-    for _ in range(rounds):
+    gain = 1.0
+    while gain > settled:
         instances = (
             unknown.join(patterns, "pattern")
             .groupBy("instance", "kind")
@@ -134,11 +148,14 @@ def trusted_patterns(seen: DataFrame, rounds: int = 4, least_seeds: int = 3, tru
         )
         gained = unknown.join(instances, "instance").groupBy("pattern", "kind").agg(F.sum("trust").alias("gained"))
         patterns = (
-            known.join(gained, ["pattern", "kind"], "left")
+            patterns.withColumnRenamed("trust", "before")
+            .join(gained, ["pattern", "kind"], "left")
             .withColumn("trust", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("size"))
             .drop("gained")
             .checkpoint()
         )
+        gain = patterns.agg(F.coalesce(F.max(F.col("trust") - F.col("before")), F.lit(0.0))).first()[0]
+        patterns = patterns.drop("before")
     best = patterns.where((F.col("seeds") >= least_seeds) & (F.col("trust") >= trust))
     return best.groupBy("pattern").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
 
