@@ -14,9 +14,7 @@ from tripkit.llm.packing import plan_cuts
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def check_pieces(rows, docs, tokenizer, tasks):
@@ -56,6 +54,13 @@ def test_odd_documents(spark, tmp_path, tokenizer):
     check_pieces(rows, [(r.doc_id, r.text) for r in df.collect()], tokenizer, tasks=3)
 
 
+def test_very_long_runs_of_one_character(spark, tmp_path, tokenizer):
+    runs = [" " * 1_000_000 + "a", "\n" * 300_000, "b" * 300_000, "<|endoftext|>" * 5000, "x" + "\t \n" * 100_000 + "<|endoftext|>y"]
+    df = documents(spark, [(i, t, "en", "a") for i, t in enumerate(runs)])
+    rows = jobs.packed_pieces(spark, as_tables(df, tmp_path)).collect()
+    check_pieces(rows, list(enumerate(runs)), tokenizer, tasks=3)
+
+
 def test_whole_table(spark, sf0001, tokenizer):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()
     check_pieces(jobs.packed_pieces(spark, sf0001).collect(), docs, tokenizer, tasks=8)

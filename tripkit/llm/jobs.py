@@ -30,18 +30,18 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def bpe_ranks(folder: str | None = None) -> str:
-    """The byte-level BPE vocabulary in ``folder``, by default the environment's ``TOKENIZER_DIR``."""
-    return (Path(folder or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_text(encoding="utf-8")
+def tokenizer_file(folder: str | None = None) -> str:
+    """The byte-level BPE tokenizer in ``folder``, by default the environment's ``TOKENIZER_DIR``."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text(encoding="utf-8")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every token of the documents lies in the packed training sequences.
 
     One row per piece, with a CRC-32 of its token ids. ``tokenizer_dir`` holds
-    ``byte_bpe_50k.tiktoken`` and defaults to the environment's ``TOKENIZER_DIR``.
+    ``byte_bpe_50k.json`` and defaults to the environment's ``TOKENIZER_DIR``.
     """
-    return packing.pack(read(spark, data_dir, "documents"), bpe_ranks(tokenizer_dir)).select(
+    return packing.pack(read(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 

@@ -9,16 +9,18 @@ sequence length, which a monotone queue yields in constant time.
 
 from __future__ import annotations
 
-import base64
+import json
+import re
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 SENTENCE_CUT = 2  # cost of ending a sequence at a sentence's end, in padding tokens
 HARD_CUT = 6  # cost of ending it inside a sentence
@@ -32,19 +34,51 @@ PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, of
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# The split rule looks ahead from every character of a run of white space, for which the
+# fast encoder's regular expressions run out of stack on very long ones.
+LONG_BLANK = re.compile(r"\s{10000}")
+
+
+def _byte_of() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary: printable bytes stand
+    for themselves, the others for the characters from 256 on, in order."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
 class Encoder:
-    """A byte-level BPE vocabulary, given as lines of base64 bytes and rank."""
+    """A byte-level BPE tokenizer, given as the JSON text of a ``tokenizers`` file.
 
-    def __init__(self, ranks: str):
-        known = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-        self.bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+    Ids are those of that library's ``encode`` without added special tokens; special tokens
+    spelled out in a text count as themselves. The same vocabulary in a faster encoder
+    yields them for all texts but those with very long runs of white space.
+    """
+
+    def __init__(self, file: str):
+        self.file = file
+        about, byte = json.loads(file), _byte_of()
+        known = {bytes(map(byte.__getitem__, token)): rank for token, rank in about["model"]["vocab"].items()}
+        self.special = {t["content"]: t["id"] for t in about["added_tokens"]}
+        self.bpe = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=known, special_tokens=self.special)
         # Per token id, whether the token closes a sentence or a line.
-        self.closes = np.zeros(max(known.values()) + 1, bool)
+        self.closes = np.zeros(self.bpe.max_token_value + 1, bool)
         self.closes[[rank for token, rank in known.items() if token.endswith((b".", b"!", b"?", b"\n"))]] = True
 
+    @cached_property
+    def plain(self) -> Tokenizer:
+        return Tokenizer.from_str(self.file)
+
+    def ids(self, text: str) -> list[int]:
+        if LONG_BLANK.search(text):
+            return self.plain.encode(text, add_special_tokens=False).ids
+        if any(token in text for token in self.special):
+            return self.bpe.encode(text, allowed_special="all")
+        return self.bpe.encode_ordinary(text)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, one after the other, and the number of ids of each text."""
-        ids = [np.array(self.bpe.encode_ordinary(t), np.uint32) for t in texts]
+        ids = [np.array(self.ids(t), np.uint32) for t in texts]
         return np.concatenate(ids), np.array([len(x) for x in ids])
 
 
@@ -88,7 +122,7 @@ def _candidates(doc_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.nda
 
 def pack(
     df: DataFrame,
-    ranks: str,
+    tokenizer: str,
     id: str = "doc_id",
     text: str = "text",
     capacity: int = 1024,
@@ -96,8 +130,8 @@ def pack(
 ) -> DataFrame:
     """Pack all texts into sequences of at most ``capacity`` tokens, in order.
 
-    ``ranks`` is the text of a byte-level BPE rank file; each document is its token ids
-    followed by ``end_id``. Returns one row per piece of a document that lies
+    ``tokenizer`` is the JSON text of a byte-level BPE tokenizer; each document is its token
+    ids followed by ``end_id``. Returns one row per piece of a document that lies
     in one sequence: ``id``, ``start`` and ``length`` within the document's tokens,
     ``doc_tokens``, ``sequence_id``, ``offset`` within the sequence, and the piece's
     ``ids`` as little-endian 32-bit numbers. A sequence is its pieces by ``offset``,
@@ -107,7 +141,7 @@ def pack(
     sequences; repeated rows are packed each. Documents never move between tasks, so
     nothing is shuffled and a task holds about a million tokens, besides one batch.
     """
-    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
@@ -176,6 +210,6 @@ def _parts(texts: list[str | None], chars: int = 2_000_000) -> Iterator[slice]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: str) -> Encoder:
+def _encoder(tokenizer: str) -> Encoder:
     """The worker's encoder, kept from one task to the next."""
-    return Encoder(ranks)
+    return Encoder(tokenizer)
