@@ -51,7 +51,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences."""
-    return packing.pack(docs, jobs.bpe_ranks())
+    return packing.pack(docs, jobs.tokenizer_file())
 
 
 STAGES = [
