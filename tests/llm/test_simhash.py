@@ -1,12 +1,13 @@
 import random
 import re
+import time
 
 import numpy as np
 import xxhash
 
 from tests.llm.rows import as_tables, documents
 from tripkit.llm import jobs
-from tripkit.llm.simhash import near_groups
+from tripkit.llm.simhash import drop_near_duplicates, near_groups
 
 
 def plain_fingerprint(text):
@@ -72,5 +73,43 @@ def test_dense_cluster_and_chains(spark):
     assert found == plain_groups(prints)
 
 
+def test_crowded_cell(spark):
+    """Fingerprints of equal bit counts all share one cell, though few of them are near."""
+    random.seed(5)
+    swapped = lambda: sum(random.choice((1, 2)) << 2 * k for k in range(32))
+    values = {swapped() for _ in range(12_000)}
+    values |= {v ^ 3 << 2 * random.randrange(32) for v in random.sample(sorted(values), 3000)}
+    values |= {v ^ 1 << random.randrange(64) for v in random.sample(sorted(values), 500)}
+    prints = dict(enumerate(sorted(values)))
+    signed = [(i, v - (1 << 64) if v >> 63 else v) for i, v in prints.items()]
+    df = spark.createDataFrame(signed, "doc_id bigint, fingerprint bigint")
+    began = time.monotonic()
+    found = {r.doc_id: r.component_id for r in df.join(near_groups(df), "fingerprint").collect()}
+    assert time.monotonic() - began < 60
+    assert found == plain_groups(prints)
+
+
+def test_one_row_of_each_group_stays_however_files_are_split(spark, tmp_path):
+    texts = [f"w{i % 40} w{i % 40 + 1} w{i % 40 + 2} w{i % 7} x" for i in range(400)]
+    df = documents(spark, [(i // 2 if i % 3 else None, t, "en", str(i)) for i, t in enumerate(texts)] * 2)
+    df.write.parquet(str(tmp_path / "d"))
+    docs = spark.read.parquet(str(tmp_path / "d"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "2")
+    try:
+        kept = drop_near_duplicates(docs)
+        spark.conf.set("spark.sql.files.minPartitionNum", "97")
+        found = sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in kept.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    smallest = {}
+    prints = {t: plain_fingerprint(t) for t in set(texts)}
+    group = plain_groups(dict(enumerate(prints.values())))
+    of_text = {t: group[k] for k, t in enumerate(prints)}
+    for r in df.collect():
+        key = (r.doc_id is None, r.doc_id or 0)
+        smallest[of_text[r.text]] = min(key, smallest.get(of_text[r.text], key))
+    assert [f[:2] for f in found] == sorted(smallest.values()) and kept.columns == df.columns
+
+
 def test_empty_table(spark, tmp_path):
     assert jobs.near_duplicate_groups(spark, as_tables(documents(spark).limit(0), tmp_path)).count() == 0

@@ -25,6 +25,7 @@ from tripkit.operators.graph import connected_components
 SEED = 42
 CHUNK = 100_000  # shingles whose bits are counted at once
 FRONTIER = 256  # reached members of a cell compared with the rest at once
+CROWDED = 2048  # members left after so many groups, from which on a cell is split
 ODD = 0x5555555555555555
 
 
@@ -83,15 +84,21 @@ def _projections(max_bits: int, extra: int = 3) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def _cell_links(cell: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _cell_links(cell: np.ndarray, max_bits: int, split: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join up the members of one cell that chains of near pairs connect.
 
     Members are reached breadth first, each by one link, so a cell of n members yields
-    fewer than n links, however many near pairs it holds.
+    fewer than n links, however many near pairs it holds. A crowded cell of many groups is
+    split by bits once the first ones are found.
     """
     point = _unary_counts(cell)
     left = np.arange(len(cell))
+    groups = 0
     while len(left) > 1:
+        if split and groups == FRONTIER and len(left) > CROWDED:
+            yield from _links_by_bits(cell[left], max_bits)
+            return
+        groups += 1
         reached, left = left[:1], left[1:]
         while len(reached) and len(left):
             a, reached = reached[:FRONTIER], reached[FRONTIER:]
@@ -103,6 +110,31 @@ def _cell_links(cell: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, n
                 reached, left = np.concatenate([reached, left[found]]), left[~found]
 
 
+def _links_by_bits(cell: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links within a crowded cell, whose members share bit counts but may share few bits.
+
+    Near fingerprints agree on all bits of some projection, just as their embeddings do, so
+    dealing the members by their bits in every projection parts most of the others.
+    """
+    for mask in np.array(_projections(max_bits)).view(np.uint64):
+        part = cell & mask
+        order = np.argsort(part)
+        new = np.flatnonzero(np.diff(part[order])) + 1
+        yield from _links(np.r_[0, new], np.r_[new, len(cell)], cell[order], max_bits, split=False)
+
+
+def _links(
+    starts: np.ndarray, ends: np.ndarray, fp: np.ndarray, max_bits: int, split: bool = True
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links within each of the given stretches of ``fp``, as parts of two columns."""
+    pairs = starts[ends - starts == 2]
+    close = np.bitwise_count(_unary_counts(fp[pairs]) ^ _unary_counts(fp[pairs + 1])) <= max_bits
+    close &= np.bitwise_count(fp[pairs] ^ fp[pairs + 1]) <= max_bits
+    yield fp[pairs[close]], fp[pairs[close] + 1]
+    for s in np.flatnonzero(ends - starts > 2):
+        yield from _cell_links(fp[starts[s] : ends[s]], max_bits, split)
+
+
 def near_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """``(a, b)``: links between distinct fingerprints at ``max_bits`` bits or fewer.
 
@@ -123,13 +155,7 @@ def near_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links_of(view: np.ndarray, cell: np.ndarray, fp: np.ndarray) -> pa.RecordBatch:
             new = np.flatnonzero((view[1:] != view[:-1]) | (cell[1:] != cell[:-1])) + 1
-            starts, ends = np.r_[0, new], np.r_[new, len(fp)]
-            pairs = starts[ends - starts == 2]
-            close = np.bitwise_count(_unary_counts(fp[pairs]) ^ _unary_counts(fp[pairs + 1])) <= max_bits
-            close &= np.bitwise_count(fp[pairs] ^ fp[pairs + 1]) <= max_bits
-            found = [(fp[pairs[close]], fp[pairs[close] + 1])]
-            for s in np.flatnonzero(ends - starts > 2):
-                found += _cell_links(fp[starts[s] : ends[s]], max_bits)
+            found = list(_links(np.r_[0, new], np.r_[new, len(fp)], fp, max_bits))
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(side).view(np.int64)) for side in zip(*found)], ["a", "b"]
             )
@@ -180,19 +206,30 @@ def drop_near_duplicates(
     df: DataFrame, id: str = "doc_id", text: str = "text", max_bits: int = 3, shingle: int = 3
 ) -> DataFrame:
     """The rows of ``df`` without near-duplicates: of each group, one row with the
-    smallest ``id`` stays (a NULL ``id`` counts as largest), with all its columns.
+    smallest ``id`` stays (a NULL ``id`` counts as largest), with all its columns; of
+    several with that ``id``, one with the smallest hash.
 
-    ``df`` must list its rows in the same order each time it is read, as tables and files
-    do: rows are told apart by their place, since repeated rows share every value.
+    Rows are told apart by 128 bits of hashes of their id and text, so ``df`` may list them
+    in another order each time it is read. Of rows equal in both, any one stays.
     """
-    row = "__row"
-    placed = df.withColumn(row, F.monotonically_increasing_id())
-    prints = add_fingerprint(placed.select(row, F.col(id).alias("id"), F.col(text).alias("text")), shingle=shingle)
-    prints = prints.select(row, "id", "fingerprint").checkpoint()
-    first = F.struct(F.col("id").isNull(), F.col("id"), F.col(row))
-    keep = (
+    key = ["__a", "__b"]
+    hashed = df.withColumns({k: F.xxhash64(F.lit(k), F.col(id), F.col(text)) for k in key})
+    prints = (
+        add_fingerprint(hashed.select(*key, F.col(id).alias("id"), F.col(text).alias("text")), shingle=shingle)
+        .groupBy(*key, "id", "fingerprint")
+        .agg(F.count("*").alias("copies"))
+        .checkpoint()
+    )
+    row = F.struct(F.col("id").isNull().alias("unknown"), "id", *key, "copies")
+    first = (
         prints.join(near_groups(prints, "id", max_bits=max_bits), "fingerprint")
         .groupBy("group")
-        .agg(F.min_by(row, first).alias(row))
+        .agg(F.min(row).alias("row"))
+        .select("row.*")
+        .checkpoint()
     )
-    return placed.join(keep, row, "left_semi").drop(row)
+    repeated = first.where("copies > 1")
+    kept = hashed.join(first.where("copies = 1"), key, "left_semi")
+    if not repeated.isEmpty():
+        kept = kept.union(hashed.join(repeated, key, "left_semi").dropDuplicates(key))
+    return kept.drop(*key)
