@@ -7,6 +7,7 @@ a text's score is the probability that the two log densities and the class share
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,38 +30,73 @@ CLASSES = {
     "separator": "|",
 }
 STATISTICS = ("words", "distinct", "repeats", "letters", *CLASSES)
+LOT_BYTES = 1 << 20  # text whose characters are counted at once
+NO_WORD = re.compile(rb"[^0-9A-Za-z\x80-\xFF]")
 CLASS_OF = np.zeros(256, np.int64)
 for _number, _chars in enumerate(CLASSES.values(), 1):
     CLASS_OF[list(_chars.encode())] = _number
 
 
+def _pieces(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """All texts, long ones cut between words, in lots of about ``LOT_BYTES``, each piece
+    with the number of its text."""
+    numbers, pieces, size = [], [], 0
+    for n, text in enumerate(texts):
+        at = 0
+        while at < len(text) or not text:
+            end = NO_WORD.search(text, at + LOT_BYTES - size)
+            numbers.append(n)
+            pieces.append(text[at : end.start() if end else len(text)])
+            at += len(pieces[-1])
+            size += len(pieces[-1])
+            if size >= LOT_BYTES:
+                yield numbers, pieces
+                numbers, pieces, size = [], [], 0
+            if not text:
+                break
+    if pieces:
+        yield numbers, pieces
+
+
 def _statistics(texts: list[bytes]) -> np.ndarray:
     """One row of transformed statistics per text: logarithms of its length in words and
     of the shares that distinct words, repeated neighbours and each character class have."""
     n = len(texts)
-    size = np.array([len(t) for t in texts], np.int64)
-    doc = np.repeat(np.arange(n), size)
     kinds = len(CLASSES) + 1
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    chars = np.bincount(doc * kinds + CLASS_OF[data], minlength=n * kinds).reshape(n, kinds)
-    hashes, words = word_hashes(texts)
+    chars = np.zeros((n, kinds), np.int64)
+    words = np.zeros(n, np.int64)
+    parts = []
+    for numbers, pieces in _pieces(texts):
+        doc = np.repeat(numbers, [len(p) for p in pieces])
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        chars += np.bincount(doc * kinds + CLASS_OF[data], minlength=n * kinds).reshape(n, kinds)
+        found, counts = word_hashes(pieces)
+        words += np.bincount(numbers, counts, n).astype(np.int64)
+        parts.append(found)
+    hashes = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
     doc = np.repeat(np.arange(n), words)
     same = np.bincount(doc[1:][(hashes[1:] == hashes[:-1]) & (doc[1:] == doc[:-1])], minlength=n)
     keys = np.sort(doc.astype(np.uint64) << np.uint64(44) | hashes >> np.uint64(20))
     distinct = np.bincount((keys[np.r_[True, keys[1:] != keys[:-1]][: len(keys)]] >> np.uint64(44)).astype(np.int64), minlength=n)
     share = lambda part, whole: np.log((part + 0.5) / (whole + 1.0))
+    size = np.array([len(t) for t in texts], np.int64)
     return np.column_stack(
         [np.log1p(words), share(distinct, words), share(same, words), *share(chars, size[:, None]).T]
     )
 
 
 def add_statistics(df: DataFrame, text: str = "text", into: str = "statistics") -> DataFrame:
-    """Add ``into``, an array of the ``STATISTICS`` of each whole text; NULL counts as empty."""
+    """Add ``into``, an array of the ``STATISTICS`` of each whole text; NULL counts as empty.
+
+    Characters are counted a megabyte at a time, however long a text is; its words take
+    a few bytes each until it is done."""
 
     def statistics(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
             values = [t or b"" for t in column.cast(pa.binary()).to_pylist()]
-            rows = [_statistics(values[at : at + 500]) for at in range(0, len(values), 500)]
+            lots = np.cumsum([len(t) for t in values]) // (4 * LOT_BYTES)
+            cuts = [0, *(np.flatnonzero(np.diff(lots)) + 1).tolist(), len(values)]
+            rows = [_statistics(values[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
             flat = np.concatenate(rows).ravel() if rows else np.zeros(0)
             yield pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * len(STATISTICS), flat)
 
