@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["taxi_trips", "trip_payments", "yellow_feed", "green_feed", "trip_feed_lines", "zone_boundaries"]
+TABLES = ["taxi_trips", "trip_payments", "yellow_feed", "green_feed", "trip_feed_lines", "zone_boundaries", "filter_requests"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tripkit.operators import percentiles, sessions
 from tripkit.operators.versions import latest_versions
-from tripkit.plans import boundaries, cleaning, graphs, quality_jobs, reports
+from tripkit.plans import boundaries, cleaning, curation, graphs, quality_jobs, reports
 from tripkit.plans.curation import CuratedTable
-from tripkit.sources.storage import new_run_dir
+from tripkit.sources.tables import fresh_database, replace_partitions, table_name
 
 UTC = dt.timezone.utc
 
@@ -267,23 +267,37 @@ def test_curated_merge_is_idempotent_and_order_free(spark):
     cols = ["trip_id", "fare_amount", "received_at"]
     day1 = rows.where(F.col("received_at") < F.lit(dt.datetime(2024, 3, 2, tzinfo=UTC)))
     day2 = rows.subtract(day1).union(rows.where("trip_id = 1 AND fare_amount = 12.0"))
-    root = new_run_dir(spark, "test-curated")
-    table = CuratedTable(spark, root, columns=cols, fan_in=2)
-    assert table.merge(day1, "d1") and table.merge(day2, "d2")
-    assert not table.merge(day2, "d2")
-    assert [e["level"] for e in table.log] == [0, 0, 1] and len(table.parts) == 1
-    reopened = CuratedTable(spark, root, columns=cols)
-    assert reopened.merged_batches == ["d1", "d2"]
-    got = sorted((r.trip_id, r.fare_amount) for r in reopened.read().collect())
+    table = CuratedTable(spark, table_name(fresh_database(spark, "test"), "trips"), columns=cols, buckets=3)
+    table.merge(day1)
+    table.merge(day2)
+    got = sorted((r.trip_id, r.fare_amount) for r in table.read().collect())
     assert got == [(1, 12.0), (2, 5.0)]
-    # Re-delivering an old version after compaction changes nothing.
-    assert reopened.merge(day1, "d1-again")
-    assert sorted((r.trip_id, r.fare_amount) for r in reopened.read().collect()) == got
-    other = CuratedTable(spark, new_run_dir(spark, "test-curated"), columns=cols)
-    other.merge(rows, "all")
+    reopened = CuratedTable(spark, table.name, columns=cols, buckets=3)
+    assert reopened.merged_through() is None  # two trips leave a bucket empty
+    for batch in (day2, day1, rows.limit(0)):  # merging again, also an older day, changes nothing
+        reopened.merge(batch)
+        assert sorted((r.trip_id, r.fare_amount) for r in reopened.read().collect()) == got
+    other = CuratedTable(spark, table_name(fresh_database(spark, "test"), "trips"), columns=cols)
+    other.catch_up(rows, at_once=1)
     assert sorted((r.trip_id, r.fare_amount) for r in other.read().collect()) == got
 
 
+def test_curated_table_makes_up_for_a_stopped_merge(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("id % 100 AS trip_id", "timestamp_seconds(1709287200 + 86400 * (id div 100)) AS received_at")
+    cols = ["trip_id", "received_at"]
+    table = CuratedTable(spark, table_name(fresh_database(spark, "test"), "trips"), columns=cols, buckets=4)
+    table.merge(rows.where("received_at < '2024-03-02'"))
+    assert table.merged_through() == dt.date(2024, 3, 1)
+    # Stopped after one of four buckets.
+    monkeypatch.setattr(curation, "replace_partitions", lambda df, name, key, values: replace_partitions(df, name, key, values[:1]))
+    table.merge(rows.where("received_at < '2024-03-04'"))
+    monkeypatch.undo()
+    assert table.merged_through() == dt.date(2024, 3, 1)
+    table.catch_up(rows)
+    assert table.merged_through() == dt.date(2024, 3, 4)
+    assert {(r.n, r.least) for r in table.read().selectExpr("count(*) AS n", "to_date(min(received_at)) AS least").collect()} == {(100, dt.date(2024, 3, 4))}
+
+
 def test_version_tie_breaks(spark):
     from tripkit.operators.versions import first_arrivals
 

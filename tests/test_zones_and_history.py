@@ -15,8 +15,7 @@ from tripkit.operators.graph import pagerank
 from tripkit.operators.zones import ZoneGrid
 from tripkit.plans import boundaries, nightly
 from tripkit.plans.curation import TripHistory
-from tripkit.sources.storage import new_run_dir
-from tripkit.sources.tables import ensure_database
+from tripkit.sources.tables import ensure_database, fresh_database, table_name
 
 UTC = dt.timezone.utc
 FEATURES = "properties struct<postalCode: string, name: string>, geometry string"
@@ -104,20 +103,21 @@ def test_history_does_not_depend_on_the_order_of_batches(spark):
     ]
     plain = lambda rows: sorted((tuple(v.astimezone(UTC) if isinstance(v, dt.datetime) else v for v in r) for r in rows), key=str)
     for order in list(permutations(batches))[::2]:
-        table = TripHistory(spark, new_run_dir(spark, "test-history"), columns=columns, fan_in=2)
+        table = TripHistory(spark, table_name(fresh_database(spark, "test"), "versions"), columns=columns, buckets=2)
         for name in order:
-            assert table.merge(spark.createDataFrame(batches[name], "trip_id long, fare_amount double, received_at timestamp"), name)
+            table.merge(spark.createDataFrame(batches[name], "trip_id long, fare_amount double, received_at timestamp"))
         assert plain(table.periods().collect()) == plain(want)
         assert plain(table.as_of(day(2)).collect()) == plain([(1, 5.0, day(2)), (2, 3.0, day(1))])
 
 
-def test_a_merge_rewrites_few_rows(spark):
-    table = TripHistory(spark, new_run_dir(spark, "test-history"), columns=["trip_id", "received_at"], fan_in=3)
-    rows = spark.range(1).select(F.col("id").alias("trip_id"), F.timestamp_seconds("id").alias("received_at"))
-    for k in range(9):
-        table.merge(rows.withColumn("trip_id", F.lit(k).cast("long")), str(k))
-    assert [e["level"] for e in table.log] == [0, 0, 0, 1, 0, 0, 0, 1, 0, 0, 0, 1, 2]
-    assert table.read().count() == 9
+def test_a_merge_rewrites_only_the_buckets_of_its_trips(spark):
+    table = TripHistory(spark, table_name(fresh_database(spark, "test"), "versions"), columns=["trip_id", "received_at"])
+    rows = spark.range(500).select(F.col("id").alias("trip_id"), F.timestamp_seconds("id").alias("received_at"))
+    table.merge(rows)
+    files = lambda: {r[0] for r in spark.table(table.name).select("_metadata.file_path").distinct().collect()}
+    before = files()
+    table.merge(rows.where("trip_id = 7").withColumn("received_at", F.timestamp_seconds(F.lit(9))))
+    assert len(before - files()) == 1 and table.read().count() == 501
 
 
 def test_medians_against_numpy(spark):

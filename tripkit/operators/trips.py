@@ -9,10 +9,13 @@ already aggregated rows, whose size is bounded by zones x days, not by trip coun
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from tripkit.functions.english import english_filter
 from tripkit.functions.timing import (
     calendar_date,
     duration_minutes,
@@ -104,6 +107,51 @@ def zone_metrics(
     )
 
 
+def zone_metrics_by_request(
+    trips: DataFrame,
+    requests: DataFrame,
+    zone: str = DROPOFF_ZONE,
+    max_minutes: float = MAX_MINUTES,
+    id: str = "request_id",
+    description: str = "description",
+    at_once: int = 200,
+) -> DataFrame:
+    """The zone report of every request, each after the trip filter it describes in English.
+
+    Columns: ``id``, ``not_understood`` (the phrases without a meaning, else NULL) and those
+    of ``zone_metrics``. A request with such phrases has one row and no report. So has one
+    that no trip fits, with a ``trip_count`` of 0. Requests without a description cover all
+    trips.
+
+    The trips are read once for up to ``at_once`` different filters: a trip counts towards
+    each filter that it passes. Requests are typed by people, so they are gathered first.
+    """
+    asked = [(r[0], *english_filter(r[1])) for r in requests.select(id, description).collect()]
+    filters = sorted({predicate for _, predicate, unknown in asked if not unknown})
+    timed = cap_duration(with_trip_timing(trips), max_minutes)
+    reports = []
+    for first in range(0, len(filters), at_once):
+        some = enumerate(filters[first : first + at_once], first)
+        passed = F.array(*[F.when(F.expr(p or "true"), F.lit(k)) for k, p in some])
+        each = timed.withColumn("filter", F.explode(F.array_compact(passed)))
+        reports.append(aggregate_zones(each, zone, [F.col("filter")]))
+    schema = StructType(
+        [requests.schema[id], StructField("filter", IntegerType()), StructField("not_understood", StringType())]
+    )
+    rows = [(i, None if unknown else filters.index(predicate), ", ".join(unknown) or None) for i, predicate, unknown in asked]
+    listed = trips.sparkSession.createDataFrame(rows, schema)
+    if not reports:
+        reports = [aggregate_zones(timed.limit(0), zone, [F.lit(0).alias("filter")])]
+    return listed.join(reduce(DataFrame.union, reports), "filter", "left").select(
+        id,
+        "not_understood",
+        "zip_code",
+        "avg_trip_duration",
+        F.when(F.col("not_understood").isNull(), F.coalesce("trip_count", F.lit(0))).alias("trip_count"),
+        "avg_trip_distance",
+    )
+
+
 def zone_day_metrics(trips: DataFrame, zone: str = DROPOFF_ZONE, max_minutes: float = MAX_MINUTES) -> DataFrame:
     """The zone report split by pickup calendar date."""
     timed = cap_duration(with_trip_timing(trips), max_minutes)

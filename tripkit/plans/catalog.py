@@ -11,9 +11,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripkit.plans import boundaries, cleaning, feeds, graphs, learning, quality_jobs, reports
+from tripkit.plans import boundaries, cleaning, curation, feeds, graphs, learning, quality_jobs, reports, restatements
 
-_MODULES = [reports, boundaries, cleaning, feeds, quality_jobs, graphs, learning]
+_MODULES = [reports, boundaries, cleaning, feeds, quality_jobs, graphs, learning, curation, restatements]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,110 +1,80 @@
-"""Stored tables that are maintained by merging batches of arrivals.
+"""Stored trip tables that are maintained by merging batches of arrivals.
 
-Merging a batch writes its rows as a new part, with no shuffle. Once ``fan_in`` parts of
-one level have gathered, they are folded into one part of the next level, so a row is
-rewritten only as often as the table grows ``fan_in``-fold, and a merge costs what its
-batch costs, not what the table holds. Reads resolve the few live parts together.
+A table keeps its trips in buckets by a hash of their id. A merge reads the buckets that
+its trips fall into, puts both together, lets one aggregate decide what stays, and replaces
+those buckets. What stays of a trip's versions is a maximum, so the result depends neither
+on batch boundaries, nor on the order of batches, nor on merging one twice; a merge that
+failed half-way is simply run again.
 
-What a table keeps of its rows is an associative, idempotent maximum, so the result does
-not depend on batch boundaries, on the order of batches, or on when parts were folded.
-
-A log (one small row per part, written last) makes a part current: a batch already in the
-log is skipped, so merging it again changes nothing, and a failed merge leaves no log row,
-so a run resumes at the first batch not merged. One writer at a time.
+Trip ids are spread evenly, so a day's trips touch most buckets of a table that holds
+little more than a day per bucket: use many buckets, or merge several days at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tripkit.operators.arrivals import ARRIVAL, waiting_batches
 from tripkit.operators.versions import latest_versions, version_periods
+from tripkit.plans.session import use_utc
+from tripkit.sources.feeds import read_trips
 from tripkit.sources.schemas import TRIP_COLUMNS
-
-LOG_SCHEMA = "seq bigint, batch_key string, level int, path string, replaces array<bigint>"
+from tripkit.sources.tables import fresh_database, replace_partitions, table_name
 
 
 class CuratedTable:
-    """The current row of every key: the version with the greatest ``received``.
-
-    The log is read once when the table is opened and kept current by this object.
-    """
+    """The current row of every key: the version with the greatest ``received``."""
 
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        name: str,
         key: str = "trip_id",
         columns: list[str] = TRIP_COLUMNS,
-        fan_in: int = 8,
-        received: str = "received_at",
+        received: str = ARRIVAL,
+        buckets: int = 16,
     ):
-        if fan_in < 2:
-            raise ValueError("fan_in must be at least 2")
-        self.spark, self.root, self.key, self.columns = spark, root, key, list(columns)
-        self.fan_in, self.received = fan_in, received
-        self.log = self._read_log()
+        self.spark, self.name, self.key, self.columns = spark, name, key, list(columns)
+        self.received, self.buckets = received, buckets
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """What the table keeps of ``rows``."""
         return latest_versions(rows, self.key, (self.received,), self.columns)
 
-    def _read_log(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").collect()
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-
-    def _add_part(self, rows: DataFrame, level: int, batch_key: str | None, replaces: list[int]) -> None:
-        seq = self.log[-1]["seq"] + 1 if self.log else 0
-        path = f"{self.root}/parts/{seq:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(path)
-        entry = {"seq": seq, "batch_key": batch_key, "level": level, "path": path, "replaces": replaces}
-        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-        self.log.append(entry)
-
-    @property
-    def parts(self) -> list[dict]:
-        """Log entries of the live parts."""
-        replaced = {seq for e in self.log for seq in e["replaces"]}
-        return [e for e in self.log if e["seq"] not in replaced]
-
-    @property
-    def merged_batches(self) -> list[str]:
-        """Keys of the batches already merged, in merge order."""
-        return [e["batch_key"] for e in self.log if e["batch_key"] is not None]
-
-    def read(self, schema: StructType | None = None) -> DataFrame | None:
-        """What the table holds now, or None before the first merge."""
-        return self._resolved(self.parts, schema) if self.log else None
-
-    def _resolved(self, parts: list[dict], schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return self.resolve(reader.parquet(*[e["path"] for e in parts]).select(*self.columns))
-
-    def merge(self, batch: DataFrame, batch_key: str) -> bool:
-        """Merge one batch of rows; returns False (changing nothing) when ``batch_key``
-        was merged before."""
-        if batch_key in self.merged_batches:
-            return False
-        self._add_part(batch.select(*self.columns), 0, batch_key, [])
-        self._fold()
-        return True
-
-    def _fold(self) -> None:
-        """Fold levels that have gathered ``fan_in`` parts, from the lowest up."""
-        level = 0
-        while len(full := [e for e in self.parts if e["level"] == level]) >= self.fan_in:
-            self._add_part(self._resolved(full), level + 1, None, [e["seq"] for e in full])
-            level += 1
+    def merge(self, batch: DataFrame) -> None:
+        """Merge a batch of rows, of any days and in any order."""
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        batch = batch.select(*self.columns)
+        touched = [r[0] for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+        if not touched:
+            return
+        if self.spark.catalog.tableExists(self.name):
+            stored = self.spark.table(self.name).where(F.col("bucket").isin(touched))
+            batch = batch.unionByName(stored.select(*self.columns))
+        replace_partitions(self.resolve(batch).withColumn("bucket", bucket), self.name, "bucket", touched)
+
+    def merged_through(self) -> dt.date | None:
+        """A day up to which every bucket has all arrivals; None if some bucket has none.
+
+        A merge that was stopped may have replaced some buckets only, so the bucket that is
+        furthest behind counts."""
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        latest = self.spark.table(self.name).groupBy("bucket").agg(F.max(F.to_date(self.received)).alias("day"))
+        known, day = latest.agg(F.count("*"), F.min("day")).first()
+        return day if known == self.buckets else None
+
+    def catch_up(self, rows: DataFrame, at_once: int = 7) -> None:
+        """Merge all daily batches from the last merged one on."""
+        for batch in waiting_batches(rows, self.merged_through(), at_once, self.received):
+            self.merge(batch)
+
+    def read(self) -> DataFrame:
+        """What the table holds now."""
+        return self.spark.table(self.name).select(*self.columns)
 
 
 class TripHistory(CuratedTable):
@@ -117,12 +87,28 @@ class TripHistory(CuratedTable):
     def resolve(self, rows: DataFrame) -> DataFrame:
         return latest_versions(rows, (self.key, self.received), (), self.columns)
 
-    def periods(self, schema: StructType | None = None) -> DataFrame | None:
+    def periods(self) -> DataFrame:
         """All versions with the period in which each was current."""
-        versions = self.read(schema)
-        return versions and version_periods(versions, self.key, self.received, self.columns)
+        return version_periods(self.read(), self.key, self.received, self.columns)
 
-    def as_of(self, time: dt.datetime) -> DataFrame | None:
+    def as_of(self, time: dt.datetime) -> DataFrame:
         """The trips as they were known at ``time``, one row each."""
-        versions = self.read()
-        return versions and super().resolve(versions.where(F.col(self.received) <= F.lit(time)))
+        return super().resolve(self.read().where(F.col(self.received) <= F.lit(time)))
+
+
+def curated_trips_merge(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Merge all arrivals into the table of current trips, and return it. Without
+    ``database`` the table starts anew."""
+    use_utc(spark)
+    table = CuratedTable(spark, table_name(database or fresh_database(spark, "curated"), "trips"))
+    table.catch_up(read_trips(spark, data_dir))
+    return table.read()
+
+
+def trip_history(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Merge all arrivals into the table of trip versions, and return their periods.
+    Without ``database`` the table starts anew."""
+    use_utc(spark)
+    table = TripHistory(spark, table_name(database or fresh_database(spark, "history"), "trip_versions"))
+    table.catch_up(read_trips(spark, data_dir))
+    return table.periods()

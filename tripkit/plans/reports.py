@@ -47,6 +47,13 @@ def zone_metrics_refined(
     return ops.zone_metrics(_trips(spark, data_dir), zone="dropoff_zip", where=where, sql=sql, fn=fn)
 
 
+def zone_metrics_english_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drop-off zone report for every request in ``filter_requests``, after the trip
+    filter that its description states in English."""
+    requests = spark.read.parquet(f"{data_dir}/filter_requests.parquet")
+    return ops.zone_metrics_by_request(_trips(spark, data_dir), requests)
+
+
 def trip_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's id, duration in minutes and pickup weekday."""
     return ops.with_trip_timing(_trips(spark, data_dir)).select("trip_id", "duration_min", "day_of_week")
