@@ -17,13 +17,17 @@ from tripkit.sources.schemas import RAW_FEED_SCHEMA
 BATCH_COLUMN = "batch_id"
 
 
-def trip_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet trip files arriving in ``landing``, oldest first, a few files per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def trip_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet trip files arriving in ``landing``: all that wait as one batch or, given
+    ``files_per_batch``, the oldest few.
+
+    Files of one delivery cover the same time, in no order among each other. Jobs that go
+    by arrival, such as dedup and late rows, need them in one batch; limit a batch only
+    where each file holds all trips of its time."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -76,7 +80,7 @@ def run_zone_metrics(
     result_path: str,
     checkpoint: str,
     zone: str = "dropoff_zip",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep the zone report current: a streaming aggregate whose state holds one row per
     zone. After every batch the whole report goes to a folder of its own under
@@ -122,7 +126,7 @@ def run_hourly_counts(
     checkpoint: str,
     ts: str = "tpep_pickup_datetime",
     lateness: str = "2 hours",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Pickups per hourly event-time window with a lateness limit.
 
@@ -162,7 +166,7 @@ def run_trip_dedup(
     checkpoint: str,
     key: str = "trip_id",
     received: str = "received_at",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Pass each trip on once: per batch, the earliest-received row of each new trip.
 
@@ -208,7 +212,7 @@ def run_late_split(
     late_path: str,
     checkpoint: str,
     max_lag_hours: float = 24.0,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Route each row to the on-time table, or to the late side table when it arrived
     more than ``max_lag_hours`` after pickup (with ``lag_hours``)."""
