@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.cleaning import (
@@ -92,6 +92,15 @@ def split_rejected(raw: DataFrame, short: float = SHORT_TRIP_MILES, expensive: f
 STAGES = ["input", "positive", "plausible"]
 
 
+def stage_counts() -> list[Column]:
+    """Aggregates over classified rows that count each of ``STAGES``, to be selected from
+    them or observed while they are written."""
+    positive = is_positive_trip("distance", "amount")
+    plausible = positive & is_plausible_trip("distance", "amount")
+    counts = [F.count(F.lit(1)), F.count_if(positive), F.count_if(plausible)]
+    return [count.alias(stage) for count, stage in zip(counts, STAGES)]
+
+
 def funnel_counts(classified: DataFrame, vendors: dict[str, str] | None = None) -> DataFrame:
     """Rows at each cleaning stage and per vendor slice of the clean rows, in one pass.
 
@@ -100,14 +109,9 @@ def funnel_counts(classified: DataFrame, vendors: dict[str, str] | None = None)
     which a stack turns into (stage, row_count) rows.
     """
     vendors = vendors if vendors is not None else {"vendor_1": "1", "vendor_2": "2"}
-    positive = is_positive_trip("distance", "amount")
-    plausible = positive & is_plausible_trip("distance", "amount")
-    aggs = [
-        F.count(F.lit(1)).alias("input"),
-        F.count_if(positive).alias("positive"),
-        F.count_if(plausible).alias("plausible"),
-    ] + [F.count_if(plausible & (F.col("vendor") == F.lit(v))).alias(name) for name, v in vendors.items()]
-    wide = classified.agg(*aggs)
+    plausible = is_positive_trip("distance", "amount") & is_plausible_trip("distance", "amount")
+    slices = [F.count_if(plausible & (F.col("vendor") == F.lit(v))).alias(name) for name, v in vendors.items()]
+    wide = classified.agg(*stage_counts(), *slices)
     names = STAGES + list(vendors)
     rows = F.array(*[F.struct(F.lit(n).alias("stage"), F.col(f"`{n}`").alias("row_count")) for n in names])
     return wide.select(F.inline(rows))
