@@ -55,6 +55,19 @@ def test_lines_are_judged_one_by_one(spark):
     assert null == empty and not null.kept and null.clean_text == "" and null.lost == 1
 
 
+def test_lines_of_all_scripts_are_judged_alike(spark):
+    good = [
+        "市议会周一开会讨论新桥的建设计划，预计五月通车。", "你好！", "これは本当に良い考えですか？", "การประชุมจัดขึ้นเมื่อวันจันทร์ที่ผ่านมา",
+        "هل افتتح الجسر الجديد في المدينة؟", "نعم، افتتح الجسر.", "नया पुल मई में खुलेगा।", "क्या पुल खुला है?", "Stop!", "市议会周一开会讨论新桥",
+    ]
+    bad = ["首页", "الرئيسية", "मुख्य पृष्ठ", "首页 | 新闻 | 体育 | 天气", "买！！买！！", "Alle Rechte vorbehalten. Siehe auch unten."]
+    rows = spark.createDataFrame([("\n".join(x),) for x in (good, bad)], "text string")
+    kept, gone = (r.quality for r in apply_rules(rows).collect())
+    assert kept.clean_text.split("\n") == good and gone.clean_text == ""
+    own = apply_rules(rows, boilerplate=["新桥"]).collect()[0].quality
+    assert own.clean_text.split("\n") == good[1:-1]
+
+
 def test_verdicts_follow_labelled_quality(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id").agg({"quality": "min"})

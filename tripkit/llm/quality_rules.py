@@ -8,6 +8,9 @@ given share of its word characters, or that has no words, is rejected.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,30 +19,51 @@ from tripkit.llm.columns import let, lines, total, words
 # Stock phrases of web pages, matched anywhere in a line, in any letter case.
 BOILERPLATE = (
     "accept cookies",
+    "aceptar cookies",
+    "accepter les cookies",
+    "cookies akzeptieren",
     "all rights reserved",
+    "alle rechte vorbehalten",
+    "todos los derechos reservados",
+    "tous droits réservés",
     "click here",
     "cookie policy",
     "enable javascript",
     "lorem ipsum",
     "privacy policy",
+    "política de privacidad",
+    "politique de confidentialité",
     "sign up for our newsletter",
     "skip to content",
     "terms of use",
 )
 
+# Scripts that put no spaces between words, and how many of their characters make a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+WORD_CHARS = 2
+
+# What may close a sentence: marks of many scripts, with quotes or brackets after them.
+CLOSED = r"""[.!?:;…。！？：；｡؟؛۔।॥။។"'”’»)\]」』）】]\s*$"""
+
+
+def line_words(line: Column) -> Column:
+    """About how many words a line has, also where its script puts no spaces between them."""
+    spaced = F.size(words(line))
+    unspaced = F.regexp_count(line, F.lit(UNSPACED))
+    return F.when(F.octet_length(line) > F.length(line), F.greatest(spaced, F.ceil(unspaced / WORD_CHARS))).otherwise(spaced)
+
 
-def failed_rule(line: Column) -> Column:
+def failed_rule(line: Column, boilerplate: Sequence[str] = BOILERPLATE) -> Column:
     """The first rule that a line fails, or NULL for a line to keep."""
-    n_words = F.size(words(line))
-    marks = F.regexp_count(line, F.lit(r"[#*$%&<>!?]"))
+    marks = F.regexp_count(line, F.lit(r"[#*$%&<>!?！？]"))
     separators = F.regexp_count(line, F.lit(r"[|»›•]"))
-    closed = line.rlike(r"""[.!?:;…。"'”’)\]]\s*$""")
+    phrases = "|".join(map(re.escape, boilerplate)) or "(?!)"
     return let(
-        n_words,
-        lambda n: F.when(2 * marks > n, "punctuation")
+        line_words(line),
+        lambda n: F.when((marks > 1) & (2 * marks > n), "punctuation")
         .when((separators >= 2) & (4 * separators > n), "navigation")
-        .when((n < 4) & ~closed, "navigation")
-        .when(F.lower(line).rlike("|".join(BOILERPLATE)), "boilerplate"),
+        .when((n < 4) & ~line.rlike(CLOSED), "navigation")
+        .when(F.lower(line).rlike(phrases), "boilerplate"),
     )
 
 
@@ -72,18 +96,20 @@ def repeated_window_words(tokens: Column, size: int = 8) -> Column:
     )
 
 
-def apply_rules(df: DataFrame, text: str = "text", into: str = "quality", max_lost: float = 0.5) -> DataFrame:
+def apply_rules(
+    df: DataFrame, text: str = "text", into: str = "quality", max_lost: float = 0.5, boilerplate: Sequence[str] = BOILERPLATE
+) -> DataFrame:
     """Add ``into``, a struct of what line-first cleaning finds in each row's text.
 
     Fields: ``clean_text`` (the lines that pass, in order), ``n_lines``, ``n_dropped``,
     ``lost`` (share of non-blank lines' characters that fail) and ``kept``. A NULL or
     blank text has no lines, an empty ``clean_text``, ``lost`` 1 and is not kept. Every
     row is judged on its own, so repeated rows get equal results; an existing column
-    named ``into`` is replaced. No shuffle.
+    named ``into`` is replaced. ``boilerplate`` lists stock phrases in lower case. No shuffle.
     """
     judged = F.transform(
         lines(F.coalesce(F.col(text), F.lit(""))),
-        lambda line: F.struct(line.alias("line"), failed_rule(line).alias("rule")),
+        lambda line: F.struct(line.alias("line"), failed_rule(line, boilerplate).alias("rule")),
     )
 
     def verdict(found: Column) -> Column:
