@@ -121,13 +121,15 @@ def candidates(text: Column, base: Column) -> Column:
     return let(by_kind, lambda b: F.transform(_found(text, IDENTIFIER), lambda m: describe(m, b)))
 
 
-def trusted_patterns(seen: DataFrame, least_seeds: int = 3, trust: float = 0.8, settled: float = 0.001) -> DataFrame:
+def trusted_patterns(seen: DataFrame, least_seeds: int = 3, trust: float = 0.8, fade: float = 0.5, settled: float = 0.001) -> DataFrame:
     """``(pattern, kind)`` of the patterns that mark identifiers reliably.
 
     ``seen`` has one row per identifier-like word: ``pattern``, ``instance``, and ``kind``
     where a rule accepts it. The graph's edges are counted once; in every round patterns
     average the trust of their instances, and unknown instances that of their patterns,
-    per kind. Trust only ever grows, and rounds end when no pattern gains over ``settled``.
+    per kind. Trust that instances pass on counts by ``fade`` only: an instance that a single
+    pattern covers could otherwise lift its own pattern ever higher. So gains shrink by that
+    factor each round, and rounds end when no pattern gains over ``settled``.
     A pattern needs ``least_seeds`` different accepted instances.
     """
     edges = seen.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")).checkpoint()
@@ -150,7 +152,7 @@ def trusted_patterns(seen: DataFrame, least_seeds: int = 3, trust: float = 0.8,
         patterns = (
             patterns.withColumnRenamed("trust", "before")
             .join(gained, ["pattern", "kind"], "left")
-            .withColumn("trust", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("size"))
+            .withColumn("trust", (F.col("seeds") + fade * F.coalesce("gained", F.lit(0.0))) / F.col("size"))
             .drop("gained")
             .checkpoint()
         )
