@@ -79,10 +79,10 @@ def refine(
 
 
 def aggregate_zones(timed: DataFrame, zone: str = DROPOFF_ZONE, extra_keys: Sequence[Column] = ()) -> DataFrame:
-    """Per zone: mean duration, trip count and mean non-NULL distance."""
+    """Per zone: mean duration, trips with a duration and mean non-NULL distance."""
     return timed.groupBy(F.col(zone).alias("zip_code"), *extra_keys).agg(
         F.avg("duration_min").alias("avg_trip_duration"),
-        F.count(F.lit(1)).alias("trip_count"),
+        F.count("duration_min").alias("trip_count"),
         F.avg(DISTANCE).alias("avg_trip_distance"),
     )
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.operators import fares, percentiles, sessions, trips as ops
+from tripkit.operators import demand, fares, percentiles, sessions, trips as ops
 from tripkit.operators.settlement import zone_vendor_revenue as vendor_revenue
 from tripkit.operators.versions import distinct_rows, duplicate_audit
+from tripkit.plans.quality_jobs import MONTH_END, MONTH_START
 from tripkit.plans.session import use_utc
 from tripkit.sources.feeds import read_trips
 from tripkit.functions.timing import calendar_date, seconds_between
@@ -262,3 +263,13 @@ def zone_vendor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid trips, fares, tips and tip rate per pickup zone and payment vendor."""
     payments = spark.read.parquet(f"{data_dir}/trip_payments.parquet").dropDuplicates(["payment_id"])
     return vendor_revenue(_trips(spark, data_dir), payments)
+
+
+def next_fare_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a drop-off the next pickup follows in the same zone, per zone and hour."""
+    return demand.next_fare_waits(_trips(spark, data_dir))
+
+
+def unusual_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of the month in which a zone had far more or fewer pickups than is usual."""
+    return demand.unusual_hours(_trips(spark, data_dir), MONTH_START, MONTH_END)
