@@ -2,11 +2,11 @@
 
 import pytest
 
-from tripkit.plans import boundaries, cleaning, curation, feeds, graphs, nightly, quality_jobs, reports, restatements
+from tripkit.plans import boundaries, cleaning, curation, enriched, feeds, graphs, nightly, quality_jobs, reports, restatements
 from tripkit.plans import sql as result_sql
 from tests.compare import assert_same, duck
 
-MODULES = [reports, feeds, cleaning, boundaries, quality_jobs, graphs, nightly, restatements, curation]
+MODULES = [reports, feeds, cleaning, boundaries, quality_jobs, graphs, nightly, restatements, curation, enriched]
 JOBS = {}
 for _name in result_sql.names():
     for _m in MODULES:
