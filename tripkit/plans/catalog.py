@@ -11,9 +11,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripkit.plans import boundaries, cleaning, curation, enriched, feeds, graphs, learning, quality_jobs, reports, restatements
+from tripkit.plans import boundaries, cleaning, curation, enriched, feeds, graphs, learning, quality_jobs, reports, restatements, sketches
 
-_MODULES = [reports, boundaries, cleaning, feeds, quality_jobs, graphs, learning, curation, enriched, restatements]
+_MODULES = [reports, boundaries, cleaning, feeds, quality_jobs, graphs, learning, curation, enriched, restatements, sketches]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
