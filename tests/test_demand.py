@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripkit.operators.asof import asof_join
-from tripkit.operators.demand import unusual_hours
+from tripkit.operators.demand import trips_under_way, unusual_hours
 
 START = dt.datetime(2024, 3, 1)
 
@@ -42,3 +42,16 @@ def test_planted_hours_are_found_and_weekends_are_not(spark):
     found = [(r.hour_start, r.trip_count) for r in unusual_hours(trips, START, end).orderBy("hour_start").collect()]
     assert found == [(rush, 140), (outage, 0)]
     assert unusual_hours(trips.limit(0), START, end).count() == 0
+
+
+def test_trips_under_way(spark):
+    at = lambda h, m, s=0: START + dt.timedelta(hours=h, minutes=m, seconds=s)
+    trips = [
+        (1, at(0, 0), at(0, 30), at(1, 0)), (1, at(0, 0), at(0, 20), at(2, 0)),  # corrected later
+        (2, at(0, 20), at(0, 40), at(1, 0)),  # starts as trip 1 ends
+        (3, at(0, 50), at(2, 10), at(3, 0)), (4, at(1, 0), at(1, 0, 30), at(3, 0)),
+        (5, at(5, 0), at(5, 0), at(6, 0)), (6, at(5, 0), None, at(6, 0)), (7, at(5, 0), at(9, 0), at(9, 0)),
+    ]
+    df = spark.createDataFrame(trips, "trip_id int, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, received_at timestamp")
+    found = [(r.hour_start, r.peak_trips, round(r.mean_trips * 3600)) for r in trips_under_way(df).orderBy("hour_start").collect()]
+    assert found == [(at(0, 0), 1, 3000), (at(1, 0), 2, 3630), (at(2, 0), 1, 600)]

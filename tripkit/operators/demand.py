@@ -1,4 +1,4 @@
-"""Demand by zone and hour: waits for the next fare, and hours out of the ordinary."""
+"""Demand by zone and hour: waits for the next fare, trips under way, and unusual hours."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripkit.functions.timing import hour_label, seconds_between
+from tripkit.functions.timing import duration_minutes, hour_label, seconds_between
 from tripkit.operators.asof import asof_join
 from tripkit.operators.fares import medians
+from tripkit.operators.trips import MAX_MINUTES
 from tripkit.sources.schemas import DROPOFF_TS, DROPOFF_ZONE, PICKUP_TS, PICKUP_ZONE
 
 
@@ -31,6 +32,43 @@ def next_fare_waits(trips: DataFrame) -> DataFrame:
     return counts.join(middle, group, "left").select(*group, "dropoffs", "with_next", F.col("median").alias("median_wait"))
 
 
+def trips_under_way(trips: DataFrame, max_minutes: float = MAX_MINUTES) -> DataFrame:
+    """Per hour with a trip under way: the most trips at one instant (``peak_trips``) and the
+    mean over the hour (``mean_trips``).
+
+    The current version of each trip counts if it takes some time, but less than
+    ``max_minutes``. A trip is under way from its pickup until just before its drop-off, and
+    is cut at the hours it spans. Starts and ends are summed per instant and minute first,
+    so a task orders the instants of one minute, however busy the hour.
+    """
+    hour = 3_600_000_000
+    current = trips.groupBy("trip_id").agg(F.max(F.struct("received_at", PICKUP_TS, DROPOFF_TS)).alias("last")).select("last.*")
+    minutes = duration_minutes(PICKUP_TS, DROPOFF_TS)
+    spans = current.where((minutes > 0) & (minutes < max_minutes)).select(
+        F.unix_micros(PICKUP_TS).alias("start"), F.unix_micros(DROPOFF_TS).alias("end")
+    )
+    hours = F.sequence(F.floor(F.col("start") / hour), F.floor((F.col("end") - 1) / hour))
+    parts = spans.withColumn("hour", F.explode(hours)).select(
+        "hour", F.greatest("start", F.col("hour") * hour).alias("start"), F.least("end", (F.col("hour") + 1) * hour).alias("end")
+    )
+    steps = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))
+    minute = F.floor((F.col("at") - F.col("hour") * hour) / 60_000_000).alias("minute")
+    changes = parts.select("hour", F.inline(steps)).groupBy("hour", minute, "at").agg(F.sum("step").alias("step"))
+    earlier = Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = changes.groupBy("hour", "minute").agg(F.sum("step").alias("net")).select(
+        "hour", "minute", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before")
+    )
+    so_far = F.sum("step").over(Window.partitionBy("hour", "minute").orderBy("at"))
+    peaks = (
+        changes.withColumn("so_far", so_far)
+        .join(before, ["hour", "minute"])
+        .groupBy("hour")
+        .agg(F.max(F.col("so_far") + F.col("before")).alias("peak_trips"))
+    )
+    means = parts.groupBy("hour").agg((F.sum(F.col("end") - F.col("start")) / hour).alias("mean_trips"))
+    return peaks.join(means, "hour").select(F.timestamp_micros(F.col("hour") * hour).alias("hour_start"), "peak_trips", "mean_trips")
+
+
 def unusual_hours(trips: DataFrame, start: dt.datetime, end: dt.datetime, spread: float = 4.0) -> DataFrame:
     """Hours from ``start`` until ``end`` in which a zone had far more or far fewer pickups
     than is usual for that hour of the week.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.functions.timing import calendar_date
-from tripkit.operators import quality
+from tripkit.operators import hotspots, quality
 from tripkit.plans.session import use_utc
 from tripkit.sources.feeds import read_feed_tables
 from tripkit.sources.schemas import RAW_FEED_COLUMNS
@@ -99,3 +99,8 @@ def feed_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and column: rows, NULLs and NaNs."""
     return _per_feed(spark, data_dir, lambda t: quality.null_profile(t, RAW_FEED_COLUMNS))
+
+
+def spacetime_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and on which days pickups concentrate more than by chance."""
+    return hotspots.spacetime_hotspots(_feeds(spark, data_dir, with_feed=False))

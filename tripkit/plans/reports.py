@@ -273,3 +273,8 @@ def next_fare_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours of the month in which a zone had far more or fewer pickups than is usual."""
     return demand.unusual_hours(_trips(spark, data_dir), MONTH_START, MONTH_END)
+
+
+def fleet_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour, how many trips are under way at once, at the peak and on average."""
+    return demand.trips_under_way(_trips(spark, data_dir))
