@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tripkit.operators.trips import with_trip_timing
@@ -118,3 +119,10 @@ def test_unfinished_fits_are_reported(spark, sf0001):
         with warnings.catch_warnings():
             warnings.filterwarnings("error", message=".*without converging")
             job(spark, sf0001)
+
+
+def test_tip_classifier_works_in_a_session_that_observes_metrics(spark, sf0001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 3
+    assert learning.tip_classifier(spark, sf0001).count() > 0

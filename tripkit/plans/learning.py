@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import warnings
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, VectorAssembler
@@ -24,6 +24,7 @@ from tripkit.functions.geo import bad_point
 from tripkit.operators.trips import with_trip_timing
 from tripkit.plans.session import use_utc
 from tripkit.sources.feeds import read_feed_tables, read_trips
+from tripkit.sources.storage import new_run_dir
 
 UTC = dt.timezone.utc
 # Training covers pickups before the last week of March 2024; that week is scored.
@@ -132,7 +133,11 @@ def tip_classifier(spark: SparkSession, data_dir: str, max_iter: int = 200) -> D
     train, test = _split(rows, "pickup_datetime")
     model = tip_model(max_iter).fit(train)
     _warn_unless_converged("tip_classifier", model.stages[-1].summary.totalIterations, max_iter)
-    scored = model.transform(test)
+    # A freshly fitted classifier holds its session, which cannot be sent to executors once
+    # the session has observed metrics. A stored one holds its coefficients only.
+    path = new_run_dir(spark, "tip-model")
+    model.write().save(path)
+    scored = PipelineModel.load(path).transform(test)
     return scored.select(
         "feed",
         "pickup_datetime",
