@@ -76,6 +76,25 @@ def test_stream_zone_metrics_equals_batch(spark, trip_files):
         assert (g.avg_trip_distance is None) == (e.avg_trip_distance is None)
 
 
+def test_each_part_of_the_zone_state_has_a_task_of_its_own(spark, trip_files, monkeypatch):
+    trips, files = trip_files
+    runs = []
+
+    def run(writer, checkpoint):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        runs.append(str(query.runId))
+
+    monkeypatch.setattr(jobs, "_run", run)
+    root = _run_in_rounds(files, lambda l, r: jobs.run_zone_metrics(spark, l, trips.schema, r + "/out", r + "/cp"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tracker = spark.sparkContext.statusTracker()
+    for run_id in runs:
+        stages = {s for job in tracker.getJobIdsForGroup(run_id) for s in tracker.getJobInfo(job).stageIds}
+        assert parts in {info.numTasks for info in map(tracker.getStageInfo, stages) if info}
+    assert len(glob.glob(f"{root}/out/*/part-*.parquet")) == len(runs)
+
+
 def test_stream_trip_dedup_first_arrival(spark, trip_files):
     trips, files = trip_files
     root = _run_in_rounds(files, lambda l, r: jobs.run_trip_dedup(spark, l, trips.schema, r + "/out", r + "/cp"))

@@ -85,7 +85,8 @@ def run_zone_metrics(
     """Keep the zone report current: a streaming aggregate whose state holds one row per
     zone. After every batch the whole report goes to a folder of its own under
     ``result_path``, as one file (it is bounded by the number of zones), so a reader finds
-    either that report or the one before."""
+    either that report or the one before. Only finished rows are gathered for that file: each
+    part of the state is updated by a task of its own."""
     timed = ops.cap_duration(ops.with_trip_timing(trip_stream(spark, landing, schema, files_per_batch)))
     agg = timed.groupBy(F.col(zone).alias("zip_code")).agg(
         F.sum("duration_min").alias("sum_duration"),
@@ -95,7 +96,7 @@ def run_zone_metrics(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.coalesce(1), result_path, batch_id)
+        _write_batch(batch.repartition(1), result_path, batch_id)
 
     _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
