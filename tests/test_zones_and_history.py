@@ -120,6 +120,16 @@ def test_a_merge_rewrites_only_the_buckets_of_its_trips(spark):
     assert len(before - files()) == 1 and table.read().count() == 501
 
 
+def test_a_backlog_does_not_rewrite_the_history_for_every_day(spark, monkeypatch):
+    table = TripHistory(spark, table_name(fresh_database(spark, "test"), "versions"), columns=["trip_id", "received_at"], buckets=2)
+    rows = spark.range(120).selectExpr("id % 50 AS trip_id", "timestamp_seconds(1709287200 + 86400 * (id div 10)) AS received_at")
+    written, merge = [], table.merge
+    monkeypatch.setattr(table, "merge", lambda batch: (merge(batch), written.append(table.read().count())))
+    table.catch_up(rows, at_once=1)
+    assert table.read().exceptAll(rows).count() == 0 and written[-1] == 120
+    assert len(written) > 2 and sum(written) <= 3 * 120
+
+
 def test_medians_against_numpy(spark):
     rng = random.Random(4)
     rows = [(g, rng.choice([1.0, 2.5, 2.75, 40.0])) for g in range(12) for _ in range(g + 1)]

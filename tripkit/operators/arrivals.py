@@ -13,12 +13,25 @@ from tripkit.functions.timing import calendar_date
 ARRIVAL = "received_at"
 
 
-def waiting_batches(rows: DataFrame, last: dt.date | None = None, at_once: int = 7, received: str = ARRIVAL) -> Iterator[DataFrame]:
+def waiting_batches(
+    rows: DataFrame, last: dt.date | None = None, at_once: int = 7, received: str = ARRIVAL, held: int | None = None
+) -> Iterator[DataFrame]:
     """The rows of all daily batches from ``last`` on, in order, up to ``at_once`` days at a
-    time. ``last`` itself is included, for it may not have been complete."""
+    time. ``last`` itself is included, for it may not have been complete.
+
+    For a table that is rewritten by every merge, give the number of rows that it has as
+    ``held``. Then ``at_once`` days are the least, and more follow until there are as many
+    rows as were merged before. The table doubles each time, so however long the backlog,
+    all merges together write at most three times its rows."""
     day = calendar_date(received)
     waiting = rows if last is None else rows.where(day >= F.lit(last))
-    days = [r[0] for r in waiting.select(day.alias("day")).distinct().orderBy("day").collect()]
-    for k in range(0, len(days), at_once):
-        some = days[k : k + at_once]
+    some, n = [], 0
+    for date, count in waiting.groupBy(day.alias("day")).count().orderBy("day").collect():
+        some.append(date)
+        n += count
+        if len(some) >= at_once and n >= (held or 0):
+            yield waiting.where(day.between(F.lit(some[0]), F.lit(some[-1])))
+            held = None if held is None else held + n
+            some, n = [], 0
+    if some:
         yield waiting.where(day.between(F.lit(some[0]), F.lit(some[-1])))

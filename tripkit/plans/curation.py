@@ -7,7 +7,9 @@ on batch boundaries, nor on the order of batches, nor on merging one twice; a me
 failed half-way is simply run again.
 
 Trip ids are spread evenly, so a day's trips touch most buckets of a table that holds
-little more than a day per bucket: use many buckets, or merge several days at once.
+little more than a day per bucket: use many buckets, or merge several days at once. A
+backlog is merged in batches that grow with the table, so that it is not rewritten for
+every few days.
 """
 
 from __future__ import annotations
@@ -68,8 +70,10 @@ class CuratedTable:
         return day if known == self.buckets else None
 
     def catch_up(self, rows: DataFrame, at_once: int = 7) -> None:
-        """Merge all daily batches from the last merged one on."""
-        for batch in waiting_batches(rows, self.merged_through(), at_once, self.received):
+        """Merge all daily batches from the last merged one on: at least ``at_once`` days at a
+        time, and more while they are few beside what the table holds."""
+        held = self.read().count() if self.spark.catalog.tableExists(self.name) else 0
+        for batch in waiting_batches(rows, self.merged_through(), at_once, self.received, held):
             self.merge(batch)
 
     def read(self) -> DataFrame:
