@@ -298,6 +298,20 @@ def test_curated_table_makes_up_for_a_stopped_merge(spark, monkeypatch):
     assert {(r.n, r.least) for r in table.read().selectExpr("count(*) AS n", "to_date(min(received_at)) AS least").collect()} == {(100, dt.date(2024, 3, 4))}
 
 
+def test_curated_table_takes_a_backlog_in_growing_batches(spark, monkeypatch):
+    # Ten trips a day for twelve days; every third is delivered again, corrected, a day later.
+    first = spark.range(120).selectExpr("id AS trip_id", "1.0D AS fare_amount", "timestamp_seconds(1709287200 + 86400 * (id div 10)) AS received_at")
+    again = first.where("trip_id % 3 = 0").selectExpr("trip_id", "2.0D AS fare_amount", "received_at + INTERVAL 1 DAY AS received_at")
+    table = CuratedTable(spark, table_name(fresh_database(spark, "test"), "trips"), columns=first.columns, buckets=2)
+    merged, merge = [], table.merge
+    monkeypatch.setattr(table, "merge", lambda batch: (merged.append(batch.count()), merge(batch)))
+    table.catch_up(first.union(again), at_once=1)
+    assert sum(merged) == 160 and len(merged) > 2
+    assert all(n >= sum(merged[:k]) for k, n in enumerate(merged[:-1]))
+    want = {(k, 1.0 if k % 3 else 2.0) for k in range(120)}
+    assert {(r.trip_id, r.fare_amount) for r in table.read().collect()} == want and table.read().count() == 120
+
+
 def test_version_tie_breaks(spark):
     from tripkit.operators.versions import first_arrivals
 
