@@ -312,6 +312,29 @@ def test_curated_table_takes_a_backlog_in_growing_batches(spark, monkeypatch):
     assert {(r.trip_id, r.fare_amount) for r in table.read().collect()} == want and table.read().count() == 120
 
 
+def test_the_rest_of_a_backlog_does_not_rewrite_the_curated_table_once_more(spark, monkeypatch):
+    rows = spark.range(120).selectExpr("id AS trip_id", "timestamp_seconds(1709287200 + 86400 * (id div 10)) AS received_at")
+    table = CuratedTable(spark, table_name(fresh_database(spark, "test"), "trips"), columns=rows.columns, buckets=2)
+    written, merge = [], table.merge
+    monkeypatch.setattr(table, "merge", lambda batch: (merge(batch), written.append(table.read().count())))
+    table.catch_up(rows, at_once=1)
+    assert table.read().exceptAll(rows).count() == 0 and written[-1] == 120
+    assert len(written) > 2 and sum(written) <= 2 * 120
+
+
+def test_large_buckets_are_merged_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(curation, "PART_ROWS", 50)
+    rows = spark.range(600).selectExpr("id % 400 AS trip_id", "timestamp_seconds(1709287200 + 60 * id) AS received_at")
+    table = CuratedTable(spark, table_name(fresh_database(spark, "test"), "trips"), columns=rows.columns, buckets=2)
+    for batch in (rows.where("received_at < '2024-03-01 14:00:00'"), rows, rows.where("trip_id = 7")):
+        table.merge(batch)
+    want = {(k, k + 400 if k < 200 else k) for k in range(400)}
+    got = table.read().selectExpr("trip_id", "(unix_seconds(received_at) - 1709287200) div 60").collect()
+    assert len(got) == 400 and set(map(tuple, got)) == want
+    files = spark.table(table.name).groupBy("bucket").agg(F.countDistinct("_metadata.file_path"), F.count("*")).collect()
+    assert len(files) == 2 and all(n > 2 for _, n, _ in files)
+
+
 def test_version_tie_breaks(spark):
     from tripkit.operators.versions import first_arrivals
 

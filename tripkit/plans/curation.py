@@ -2,7 +2,8 @@
 
 A table keeps its trips in buckets by a hash of their id. A merge reads the buckets that
 its trips fall into, puts both together, lets one aggregate decide what stays, and replaces
-those buckets. What stays of a trip's versions is a maximum, so the result depends neither
+those buckets. Rows are shuffled once: the tasks that compare a trip's versions also write
+them. What stays of a trip's versions is a maximum, so the result depends neither
 on batch boundaries, nor on the order of batches, nor on merging one twice; a merge that
 failed half-way is simply run again.
 
@@ -15,6 +16,7 @@ every few days.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from tripkit.sources.feeds import read_trips
 from tripkit.sources.schemas import TRIP_COLUMNS
 from tripkit.sources.tables import fresh_database, replace_partitions, table_name
 
+# A merge cuts buckets into parts of about so many rows, each compared and written by one task.
+PART_ROWS = 1_000_000
+
 
 class CuratedTable:
     """The current row of every key: the version with the greatest ``received``."""
@@ -42,21 +47,27 @@ class CuratedTable:
         self.spark, self.name, self.key, self.columns = spark, name, key, list(columns)
         self.received, self.buckets = received, buckets
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """What the table keeps of ``rows``."""
-        return latest_versions(rows, self.key, (self.received,), self.columns)
+    def resolve(self, rows: DataFrame, *by: str) -> DataFrame:
+        """What the table keeps of ``rows``. Columns ``by`` follow from the key, and are kept."""
+        return latest_versions(rows, (*by, self.key), (self.received,), (*by, *self.columns))
 
     def merge(self, batch: DataFrame) -> None:
         """Merge a batch of rows, of any days and in any order."""
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        hashed = F.xxhash64(self.key)
         batch = batch.select(*self.columns)
-        touched = [r[0] for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+        touched = dict(batch.groupBy(F.pmod(hashed, F.lit(self.buckets)).cast("int")).count().collect())
         if not touched:
             return
+        rows = sum(touched.values())
         if self.spark.catalog.tableExists(self.name):
-            stored = self.spark.table(self.name).where(F.col("bucket").isin(touched))
+            stored = self.spark.table(self.name).where(F.col("bucket").isin(list(touched)))
+            rows += stored.count()
             batch = batch.unionByName(stored.select(*self.columns))
-        replace_partitions(self.resolve(batch).withColumn("bucket", bucket), self.name, "bucket", touched)
+        # Hashes that are equal by the number of parts are also equal by the number of buckets.
+        parts = self.buckets * math.ceil(rows / len(touched) / PART_ROWS)
+        placed = batch.withColumn("__part", F.pmod(hashed, F.lit(parts)).cast("int")).repartitionById(parts, "__part")
+        kept = self.resolve(placed, "__part").withColumn("bucket", F.col("__part") % self.buckets).drop("__part")
+        replace_partitions(kept, self.name, "bucket", list(touched))
 
     def merged_through(self) -> dt.date | None:
         """A day up to which every bucket has all arrivals; None if some bucket has none.
@@ -88,8 +99,8 @@ class TripHistory(CuratedTable):
     by column with NULL lowest. A batch merged late puts its versions in their place in time.
     """
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_versions(rows, (self.key, self.received), (), self.columns)
+    def resolve(self, rows: DataFrame, *by: str) -> DataFrame:
+        return latest_versions(rows, (*by, self.key, self.received), (), (*by, *self.columns))
 
     def periods(self) -> DataFrame:
         """All versions with the period in which each was current."""

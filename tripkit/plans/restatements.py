@@ -76,8 +76,9 @@ class ZoneReport:
             stored = self.spark.table(self.report).where(F.col("pickup_date").isin(days))
             same = (stored["pickup_date"] == report["pickup_date"]) & stored["zip_code"].eqNullSafe(report["zip_code"])
             kept = report.unionByName(stored.join(report, same, "left_anti"))
-        replace_partitions(kept, self.report, "pickup_date", days)
-        replace_partitions(totals.where(F.col("batch_date") >= batches[0]), self.log, "batch_date", batches)
+        replace_partitions(kept.hint("rebalance", "pickup_date"), self.report, "pickup_date", days)
+        changes = totals.where(F.col("batch_date") >= batches[0])
+        replace_partitions(changes.hint("rebalance", "batch_date"), self.log, "batch_date", batches)
 
     def catch_up(self, trips: DataFrame, at_once: int = 7) -> None:
         """Merge all batches from the last merged one on, up to ``at_once`` in one go."""

@@ -32,7 +32,7 @@ def merge_pairs(trips: DataFrame, name: str) -> None:
     if spark.catalog.tableExists(name):
         stored = spark.table(name).where(F.col("pickup_date").isin(days))
         daily = daily.unionByName(stored).groupBy("pickup_date").agg(F.hll_union_agg("pairs").alias("pairs"))
-    replace_partitions(daily, name, "pickup_date", days)
+    replace_partitions(daily.hint("rebalance", "pickup_date"), name, "pickup_date", days)
 
 
 def distinct_pairs(sketches: DataFrame, period: Column) -> DataFrame:
